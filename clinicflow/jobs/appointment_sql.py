@@ -342,3 +342,18 @@ AGENDA_REPEATED_IDS_SQL = (
     f"count(DISTINCT ({_cols(S.AGENDA_COLUMNS)}))::BIGINT AS distinct_rows, "
     f"count(DISTINCT {title('assignment_type')})::BIGINT AS assignment_types "
     "FROM agenda WHERE appointment_id IS NOT NULL GROUP BY appointment_id HAVING count(*) > 1")
+
+
+NIGHTLY_AS_OF = ("(SELECT max(as_of) FROM extract_runs WHERE feed_id = "
+                 "(SELECT feed_id FROM feed_specs WHERE name = 'appointment_bookings'))")
+_NIGHT = f"({NIGHTLY_AS_OF} - 1)"
+
+NIGHTLY_APPOINTMENT_REPORT_SQL = (
+    f"WITH nb AS (SELECT * FROM bookings WHERE {dmy('appt_date')} = {_NIGHT}),\n"
+    f"na AS (SELECT * FROM agenda WHERE {dmy('appt_date')} = {_NIGHT}),\n"
+    + detail_ctes("nb", "na") + ",\n" + measure_ctes() + ",\n" + summary_cte()
+    + f"\nSELECT {SUMMARY_SELECT}, 'Consulta_pivote_' || strftime({_NIGHT}, '%Y%m%d') || '_' "
+    f"|| strftime({_NIGHT}, '%Y%m%d') AS period_label FROM summary")
+
+SUMMARY_BACKFILL_BY_MONTH_SQL = with_summary(
+    f"SELECT {SUMMARY_SELECT}, strftime(Fecha, '%Y%m') AS period FROM summary")

@@ -16,8 +16,11 @@ from clinicflow import schemas as S
 from clinicflow.operators import appointments as appt
 from clinicflow.operators import audits
 from clinicflow.operators import summary as summ
-from clinicflow.sources.tables import read_appointment_inputs, read_bookings, read_agenda, \
-    read_catalog
+from clinicflow.operators.feeds import feed_by_name
+from clinicflow.plans import appointments as plan
+from clinicflow.session import dataset_root
+from clinicflow.sources.tables import (read_agenda, read_appointment_inputs, read_bookings,
+                                       read_catalog, read_table)
 
 
 def _stages(spark: SparkSession, tables_dir: str, **options) -> appt.AppointmentStages:
@@ -213,3 +216,26 @@ def catalog_first_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def agenda_repeated_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.agenda_repeated_ids(read_agenda(spark, tables_dir))
+
+
+def nightly_appointment_report(spark: SparkSession, tables_dir: str,
+                               as_of=None) -> DataFrame:
+    """Tonight's appointment run (default: the latest logged run date of the bookings feed).
+
+    Returns the published summary of the run with its period label.
+    """
+    bookings, agenda, catalog = read_appointment_inputs(spark, tables_dir)
+    if as_of is None:
+        feed = feed_by_name(read_table(spark, tables_dir, "feed_specs"), "appointment_bookings")
+        as_of = (read_table(spark, tables_dir, "extract_runs")
+                 .where(F.col("feed_id") == feed.feed_id).agg(F.max("as_of")).first()[0])
+    run = plan.nightly_appointment_report(spark, bookings, agenda, catalog, as_of,
+                                          dataset_root(spark, tables_dir))
+    return run.published.select(*S.SUMMARY_COLUMNS, "period_label")
+
+
+def summary_backfill_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole-history daily summary, published by month and read back."""
+    bookings, agenda, catalog = read_appointment_inputs(spark, tables_dir)
+    path = f"{dataset_root(spark, tables_dir)}/appointments/summary_by_month"
+    return plan.summary_backfill_by_month(spark, bookings, agenda, catalog, path)

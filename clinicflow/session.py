@@ -8,6 +8,8 @@ as in a local test session, a fresh folder is made for the session.
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
 import uuid
 
@@ -38,6 +40,12 @@ def output_root(spark: SparkSession) -> str:
     return root
 
 
+def dataset_root(spark: SparkSession, tables_dir: str) -> str:
+    """Publishing root for results computed from one tables folder."""
+    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/dataset-{key}"
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the output root for one run of a job."""
     return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
