@@ -278,7 +278,10 @@ ORDERED_DETAIL_EXPORT_SQL = with_detail(
     f"SELECT {detail_text_select()}, row_number() OVER (ORDER BY site ASC NULLS LAST, "
     "specialty ASC NULLS LAST, doctor ASC NULLS LAST, appt_date ASC NULLS LAST, "
     f"appt_time ASC NULLS LAST, {id_value('appointment_id')} ASC NULLS LAST, "
-    "appointment_id ASC NULLS LAST) AS export_position FROM detail")
+    "appointment_id ASC NULLS LAST, "
+    + ", ".join(f"{c} ASC NULLS LAST" for c in S.DETAIL_COLUMNS
+                if c not in S.SLOT_KEYS + ["appointment_id"])
+    + ") AS export_position FROM detail")
 
 TITLE_CASE_VALUES_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS source_table, '{c}' AS column, {c} AS raw, {title(c)} AS titled, "

@@ -241,6 +241,7 @@ def preferred_dates(bookings: DataFrame) -> DataFrame:
 
 
 EXPORT_ORDER = ["site", "specialty", "doctor", "appt_date", "appt_time"]
+EXPORT_TIEBREAK = [c for c in S.DETAIL_COLUMNS if c not in EXPORT_ORDER + ["appointment_id"]]
 
 
 def ordered_export(spark: SparkSession, detail: DataFrame) -> DataFrame:
@@ -254,6 +255,9 @@ def ordered_export(spark: SparkSession, detail: DataFrame) -> DataFrame:
     checkpoint_dir(spark)
     keys = [F.col(c).asc_nulls_last() for c in EXPORT_ORDER] + [
         F.col("_id_value").asc_nulls_last(), F.col("appointment_id").asc_nulls_last()]
+    # rows tied on the slot and id may go in any order; the remaining columns make
+    # the order total, so reruns write byte-identical files
+    keys += [F.col(c).asc_nulls_last() for c in EXPORT_TIEBREAK]
     ranked = (detail.withColumn("_id_value", digit_id_value("appointment_id"))
                     .repartitionByRange(*keys).sortWithinPartitions(*keys))
     ranked = ranked.checkpoint(eager=True)
