@@ -19,6 +19,7 @@ from clinicflow.operators import summary as summ
 from clinicflow.operators.feeds import feed_by_name
 from clinicflow.plans import appointments as plan
 from clinicflow.session import dataset_root
+from clinicflow.sources.extracts import read_extract_file
 from clinicflow.sources.tables import (read_agenda, read_appointment_inputs, read_bookings,
                                        read_catalog, read_table)
 
@@ -239,3 +240,16 @@ def summary_backfill_by_month(spark: SparkSession, tables_dir: str) -> DataFrame
     bookings, agenda, catalog = read_appointment_inputs(spark, tables_dir)
     path = f"{dataset_root(spark, tables_dir)}/appointments/summary_by_month"
     return plan.summary_backfill_by_month(spark, bookings, agenda, catalog, path)
+
+
+def summary_of_extract_files(spark: SparkSession, extracts_dir: str,
+                             tables_dir: str) -> DataFrame:
+    """The daily summary of bookings and agenda extracts delivered as files.
+
+    Each extract is read from ``<name>.csv`` when it exists, else ``<name>.xlsx``
+    (never both); the service catalog comes from the stored tables.
+    """
+    bookings = read_extract_file(spark, extracts_dir, "bookings", S.BOOKINGS_SCHEMA)
+    agenda = read_extract_file(spark, extracts_dir, "agenda", S.AGENDA_SCHEMA)
+    stages = appt.build_stages(bookings, agenda, read_catalog(spark, tables_dir))
+    return summ.daily_summary(stages.detail)

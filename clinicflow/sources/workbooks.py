@@ -368,7 +368,7 @@ def read_workbooks(spark: SparkSession, path: str, schema: T.StructType,
     return files.mapInArrow(decode, out_schema)
 
 
-def _filesystem(path: str):
+def filesystem_for(path: str):
     """A pyarrow filesystem and the path within it, for a plain path or a URI."""
     from pyarrow import fs as pafs
     if path.startswith("file:"):
@@ -397,7 +397,7 @@ def write_workbooks(df: DataFrame, folder: str, by: Sequence[str],
     checkpoint_dir(spark)
     by = list(by)
     columns = list(columns or [c for c in df.columns if c not in by])
-    fs, base = _filesystem(folder)
+    fs, base = filesystem_for(folder)
     from pyarrow import fs as pafs
     if fs.get_file_info(base).type != pafs.FileType.NotFound:
         raise FileExistsError(f"workbook folder already exists: {folder}")
@@ -438,7 +438,7 @@ def write_workbooks(df: DataFrame, folder: str, by: Sequence[str],
         rel = partition_dir(dict(zip(by, group)))
         target = f"{root}/{rel}/part-{part:05d}.xlsx"
         body = encode_workbook(table.select(columns))
-        filesystem, path = _filesystem(target)
+        filesystem, path = filesystem_for(target)
         filesystem.create_dir(os.path.dirname(path), recursive=True)
         tmp = f"{path}.{uuid.uuid4().hex}.tmp"
         with filesystem.open_output_stream(tmp) as out:
