@@ -7,16 +7,18 @@ tables; tests run it next to the Spark job and compare the rows.
 from __future__ import annotations
 
 from clinicflow import schemas as S
-from clinicflow.operators.landing import EXPECTED_HEADER, FIELD_PATTERN
+from clinicflow.operators.landing import EXPECTED_HEADER
 
 DISTINCT_LINES = (
     "(SELECT batch_id, line_no, min(landed_at) AS landed_at, "
     "arg_min(file_name, landed_at) AS file_name, arg_min(line, landed_at) AS line "
     "FROM booking_feed_lines GROUP BY batch_id, line_no)")
 
+# every field follows a comma once the line has one in front
+SPLIT = """regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)"""
+
 FIELDED_LINES = (
-    f"(SELECT *, regexp_extract_all(line, '{FIELD_PATTERN}', 1) AS fields, "
-    f"len(regexp_extract_all(line, '{FIELD_PATTERN}', 1))::INT AS field_count "
+    f"(SELECT *, {SPLIT} AS fields, len({SPLIT})::INT AS field_count "
     f"FROM {DISTINCT_LINES} WHERE line_no > 1)")
 
 

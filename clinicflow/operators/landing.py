@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from clinicflow import schemas as S
 
 # one CSV field: a double-quoted run (doubled quotes inside) or anything up to a comma
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field after its leading comma: a quoted run (doubled quotes inside) or
+# unquoted text.  The line gets a comma in front, so every field, the first and
+# empty ones too, is matched by a non-empty match.
+FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 BYTE_ORDER_MARK = "\ufeff"
 EXPECTED_HEADER = ",".join(S.BOOKING_COLUMNS)
 LINE_KEYS = ["batch_id", "line_no"]
@@ -25,7 +28,7 @@ LINE_KEYS = ["batch_id", "line_no"]
 def split_fields(line: Column | str) -> Column:
     """The raw fields of a CSV line, quotes still on."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote(field: Column) -> Column:
