@@ -21,6 +21,9 @@ EDGE_SPACE_PATTERN = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
 # Maximal runs of letters (any script) and of everything else.
 WORD_RUNS_PATTERN = r"\p{L}+|\P{L}+"
 
+# Text of ASCII letters and spaces only, where Spark's ``initcap`` gives the same result.
+ASCII_WORDS_PATTERN = r"^[A-Za-z ]*$"
+
 # Long text is cut to this many characters and marked.
 TRUNCATE_LIMIT = 1000
 TRUNCATE_MARKER = "...[TRUNCADO]"
@@ -35,8 +38,11 @@ def title_case(c: Column | str) -> Column:
 
     A word starts after any non-letter, so ``1RA VEZ`` becomes ``1Ra Vez`` and
     ``NO-ASISTE`` becomes ``No-Asiste``.  Nothing is trimmed; null stays null.
+    Plain ASCII words, the common case, take the built-in ``initcap``; other text
+    is split into letter runs.
     """
-    runs = F.regexp_extract_all(_as_col(c), F.lit(WORD_RUNS_PATTERN), 0)
+    col = _as_col(c)
+    runs = F.regexp_extract_all(col, F.lit(WORD_RUNS_PATTERN), 0)
     titled = F.transform(
         runs,
         lambda w: F.when(
@@ -44,7 +50,8 @@ def title_case(c: Column | str) -> Column:
             F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 30))),
         ).otherwise(w),
     )
-    return F.array_join(titled, "")
+    return F.when(col.rlike(ASCII_WORDS_PATTERN), F.initcap(col)).otherwise(
+        F.array_join(titled, ""))
 
 
 def strip_space(c: Column | str) -> Column:
