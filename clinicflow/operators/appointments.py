@@ -148,30 +148,92 @@ def assert_well_formed(df: DataFrame, date_columns, duration_columns) -> DataFra
         "malformed date or duration in extract (strict mode)"))).otherwise(F.lit(True)))
 
 
-def label_reschedules(df: DataFrame) -> DataFrame:
+# A slot with more rows than this is split over several tasks when it is labelled.
+HOT_SLOT_ROWS = 1_000_000
+
+
+def _slot_order(df: DataFrame) -> list[Column]:
+    """Order within a slot: digit-only ids by value, then id text, then the other columns.
+
+    Status comes first among the tie-breaking columns so that a repeated id is
+    labelled the same way wherever its copies land.
+    """
+    tiebreak = [c for c in df.columns if c not in S.SLOT_KEYS and c != "appointment_id"]
+    tiebreak = ["status"] + [c for c in tiebreak if c != "status"]
+    return ([digit_id_value("appointment_id").asc_nulls_last(),
+             F.col("appointment_id").asc_nulls_last()]
+            + [F.col(c).asc_nulls_last() for c in tiebreak])
+
+
+def _label(first_in_slot: Column, prev_status: Column) -> Column:
+    status = F.col("status")
+    return (F.when(first_in_slot, status)
+            .when(prev_status == S.CANCELLED, F.lit(S.RESCHEDULED))
+            .when(status == S.CANCELLED, F.lit(S.NOT_RESCHEDULED))
+            .otherwise(status))
+
+
+def _label_by_slot(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Label with one window per slot; rows missing a slot key keep their status."""
+    complete = _all_not_null(S.SLOT_KEYS)
+    spread = F.when(complete, F.lit(0)).otherwise(_row_spread(df))
+    w = Window.partitionBy(*S.SLOT_KEYS, "_spread").orderBy(*order)
+    label = _label(~complete | (F.row_number().over(w) == 1), F.lag("status").over(w))
+    return df.withColumn("_spread", spread).withColumn("reschedule", label).drop("_spread")
+
+
+def _label_split_slots(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Label rows of very large slots, each slot split over several tasks.
+
+    Rows are range-partitioned on slot and order, so a large slot covers
+    consecutive partitions, each holding a contiguous run of its order.  Within a
+    (slot, partition) piece the predecessor comes from a window; the first row of
+    a piece takes the last row of the slot's previous piece, found in a small
+    table of one row per piece.
+    """
+    columns = df.columns
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(parts, *[F.col(k) for k in S.SLOT_KEYS], *order)
+                .withColumn("_piece", F.spark_partition_id()))
+    w = Window.partitionBy(*S.SLOT_KEYS, "_piece").orderBy(*order)
+    ranged = ranged.withColumns({"_prev": F.lag("status").over(w),
+                                 "_rn": F.row_number().over(w),
+                                 "_last": F.lead(F.lit(1)).over(w).isNull()})
+    pieces = ranged.where("_last").select(*S.SLOT_KEYS, "_piece", F.col("status").alias("_end"))
+    by_piece = Window.partitionBy(*S.SLOT_KEYS).orderBy("_piece")
+    pieces = pieces.select(*S.SLOT_KEYS, "_piece",
+                           F.lag("_end").over(by_piece).alias("_piece_prev"),
+                           F.lag("_piece").over(by_piece).isNotNull().alias("_has_piece_prev"))
+    joined = ranged.join(broadcast_if_small(pieces), [*S.SLOT_KEYS, "_piece"], "left")
+    first_row = F.col("_rn") == 1
+    label = _label(first_row & ~F.col("_has_piece_prev"),
+                   F.when(first_row, F.col("_piece_prev")).otherwise(F.col("_prev")))
+    return joined.withColumn("reschedule", label).select(*columns, "reschedule")
+
+
+def label_reschedules(df: DataFrame, hot_slot_rows: int = HOT_SLOT_ROWS) -> DataFrame:
     """Add ``reschedule``: whether a row reuses a slot freed by the previous cancellation.
 
     Rows are ordered within a slot by appointment id (digit-only ids by value, then
     text, nulls last); remaining ties are broken on the other columns so results
     are reproducible.  Only rows whose five slot keys are all present have a
     predecessor; the others keep their status and skip the slot grouping.
+
+    Slots are counted first (a map-side combined count of the five keys).  When
+    no slot holds more than ``hot_slot_rows`` rows, one window per slot labels
+    everything.  Otherwise the rows of those slots are labelled by
+    :func:`_label_split_slots`, so no slot has to be sorted by a single task.
     """
-    complete = _all_not_null(S.SLOT_KEYS)
-    tiebreak = [c for c in df.columns if c not in S.SLOT_KEYS and c != "appointment_id"]
-    tiebreak = ["status"] + [c for c in tiebreak if c != "status"]
-    spread = F.when(complete, F.lit(0)).otherwise(_row_spread(df))
-    w = Window.partitionBy(*S.SLOT_KEYS, "_spread").orderBy(
-        digit_id_value("appointment_id").asc_nulls_last(),
-        F.col("appointment_id").asc_nulls_last(),
-        *[F.col(c).asc_nulls_last() for c in tiebreak])
-    status = F.col("status")
-    prev_status = F.lag("status").over(w)
-    first_in_slot = F.row_number().over(w) == 1
-    label = (F.when(~complete | first_in_slot, status)
-             .when(prev_status == S.CANCELLED, F.lit(S.RESCHEDULED))
-             .when(status == S.CANCELLED, F.lit(S.NOT_RESCHEDULED))
-             .otherwise(status))
-    return df.withColumn("_spread", spread).withColumn("reschedule", label).drop("_spread")
+    order = _slot_order(df)
+    hot = (df.where(_all_not_null(S.SLOT_KEYS)).groupBy(*S.SLOT_KEYS).count()
+             .where(F.col("count") > hot_slot_rows)
+             .select(*S.SLOT_KEYS, F.lit(True).alias("_hot")))
+    if hot.isEmpty():
+        return _label_by_slot(df, order)
+    flagged = df.join(broadcast_if_small(hot), S.SLOT_KEYS, "left").select(*df.columns, "_hot")
+    normal = _label_by_slot(flagged.where(F.col("_hot").isNull()).drop("_hot"), order)
+    split = _label_split_slots(flagged.where(F.col("_hot")).drop("_hot"), order)
+    return normal.unionByName(split)
 
 
 @dataclass
