@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clinicflow.session import checkpoint_dir
+
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # characters Spark escapes in partition folder names
 _ESCAPED = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(1, 32)}
@@ -56,14 +58,21 @@ def read_published(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def publish_by_period(df: DataFrame, path: str, partition_cols: Sequence[str],
-                      covered: Iterable[Sequence[object]] | None = None) -> list[tuple]:
+                      covered: Iterable[Sequence[object]] | None = None,
+                      materialize: bool = False) -> list[tuple]:
     """Replace the partitions ``df`` has rows for; clear ``covered`` ones it has none for.
 
     Partition columns must be text.  Returns the partition values written.  The
     distinct partition values are bounded by the calendar (feeds times months),
-    not by the data, so listing them on the driver is cheap.
+    not by the data, so listing them on the driver is cheap.  ``materialize``
+    checkpoints ``df`` first (to the shared checkpoint folder), so that an
+    expensive but small result, such as an aggregate, is computed once for both
+    the listing and the write.
     """
     spark = df.sparkSession
+    if materialize:
+        checkpoint_dir(spark)
+        df = df.checkpoint(eager=True)
     present = [tuple(r) for r in df.select(*partition_cols).distinct().collect()]
     _write_partitions(df, path, partition_cols)
     if covered is not None:

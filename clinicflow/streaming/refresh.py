@@ -50,7 +50,8 @@ def _period_filter(periods: Sequence[tuple], cols: Sequence[str]) -> Column:
 def refresh_periods(stream: DataFrame, *, period_of: Callable[[DataFrame], DataFrame],
                     period_cols: Sequence[str], land_by: Sequence[str],
                     recompute: Callable[[DataFrame], DataFrame], landed_path: str,
-                    published_path: str, checkpoint: str, available_now: bool = True):
+                    published_path: str, checkpoint: str, available_now: bool = True,
+                    materialize: bool = False):
     """Start the refresh; returns the running ``StreamingQuery``.
 
     ``period_of`` adds the text ``period_cols`` to a batch (null where a row has
@@ -59,7 +60,8 @@ def refresh_periods(stream: DataFrame, *, period_of: Callable[[DataFrame], DataF
     ``recompute`` turns all landed rows of the touched periods into the published
     rows, which must carry ``period_cols``.  With ``available_now`` the query
     consumes what is there, in as many micro-batches as the source's per-trigger
-    limits make, and stops.
+    limits make, and stops.  ``materialize`` checkpoints each recomputed result
+    once before it is published (see :func:`publish_by_period`).
     """
     period_cols = list(period_cols)
     land_by = list(land_by)
@@ -81,7 +83,8 @@ def refresh_periods(stream: DataFrame, *, period_of: Callable[[DataFrame], DataF
             return
         history = (spark.read.schema(landed_schema).parquet(landed_path)
                    .where(_period_filter(touched, period_cols)).drop(EPOCH))
-        publish_by_period(recompute(history), published_path, period_cols, covered=touched)
+        publish_by_period(recompute(history), published_path, period_cols, covered=touched,
+                          materialize=materialize)
 
     return (stream.writeStream.foreachBatch(handle)
             .option("checkpointLocation", checkpoint)
@@ -137,7 +140,7 @@ def refresh_daily_summary(stream: DataFrame, agenda: DataFrame, catalog: DataFra
     return refresh_periods(
         stream, period_of=line_day, period_cols=["period"], land_by=["period", "batch_id"],
         recompute=summary_of_days(agenda, catalog), landed_path=f"{root}/lines",
-        published_path=f"{root}/summary", checkpoint=checkpoint)
+        published_path=f"{root}/summary", checkpoint=checkpoint, materialize=True)
 
 
 def read_refreshed_summary(spark: SparkSession, root: str) -> DataFrame:
