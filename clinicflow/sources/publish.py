@@ -34,7 +34,14 @@ def partition_dir(values: dict[str, object]) -> str:
 
 
 def _write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Dynamic overwrite of the partitions present in ``df``.
+
+    The ``rebalance`` hint clusters rows by partition value before the write, so
+    a task writes few partitions instead of one small file for each; adaptive
+    execution splits a partition value holding a large share of the rows over
+    several tasks and merges small ones.
+    """
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols).parquet(path))
 
 
