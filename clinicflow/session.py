@@ -2,8 +2,9 @@
 
 Jobs never pick a machine-local folder on their own.  Published tables and cut
 lineage live under the shared folder the cluster names in ``spark.checkpoint.dir``
-(or under ``clinicflow.output.root`` when that is set).  Only when neither is set,
-as in a local test session, a fresh folder is made for the session.
+(or under ``clinicflow.output.root`` when that is set).  Only a local-mode session
+with neither set, as in tests, gets a fresh folder of its own; on a cluster the
+shared folder must be configured.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="clinicflow-checkpoint-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
