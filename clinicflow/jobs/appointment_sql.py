@@ -66,8 +66,8 @@ def _cols(names, prefix="") -> str:
 
 def _tiebreak() -> list[str]:
     rest = [c for c in S.AUDIT_COLUMNS + ["wait_days"]
-            if c not in S.SLOT_KEYS and c != "appointment_id" and c != "status"]
-    return ["status"] + rest
+            if c not in S.SLOT_KEYS and c != "appointment_id" and c not in S.LABEL_TIEBREAK]
+    return S.LABEL_TIEBREAK + rest
 
 
 def detail_ctes(bookings: str = "bookings", agenda: str = "agenda") -> str:

@@ -50,7 +50,7 @@ def reschedule_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship report: per payer, date, care type, site and service."""
-    return summ.daily_summary(_stages(spark, tables_dir).detail)
+    return summ.daily_summary(_stages(spark, tables_dir).summary_rows)
 
 
 def open_slots_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def single_payer_summary(spark: SparkSession, tables_dir: str,
     bookings, agenda, catalog = read_appointment_inputs(spark, tables_dir)
     payer = payer if payer is not None else top_payer(bookings)
     stages = appt.build_stages(bookings, agenda, catalog, payer=payer)
-    return summ.daily_summary(stages.detail)
+    return summ.daily_summary(stages.summary_rows)
 
 
 def summary_with_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,47 +108,47 @@ def reported_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assigned_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per grain."""
-    return summ.assigned_counts(_stages(spark, tables_dir).detail)
+    return summ.assigned_counts(_stages(spark, tables_dir).summary_rows)
 
 
 def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per grain by status."""
-    return summ.status_counts(_stages(spark, tables_dir).detail)
+    return summ.status_counts(_stages(spark, tables_dir).summary_rows)
 
 
 def reschedule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per grain by reschedule label."""
-    return summ.reschedule_counts(_stages(spark, tables_dir).detail)
+    return summ.reschedule_counts(_stages(spark, tables_dir).summary_rows)
 
 
 def attended_visit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attended rows per grain by visit type."""
-    return summ.attended_visit_counts(_stages(spark, tables_dir).detail)
+    return summ.attended_visit_counts(_stages(spark, tables_dir).summary_rows)
 
 
 def attended_affiliation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attended rows per grain by affiliation."""
-    return summ.attended_affiliation_counts(_stages(spark, tables_dir).detail)
+    return summ.attended_affiliation_counts(_stages(spark, tables_dir).summary_rows)
 
 
 def visit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All rows per grain by visit type."""
-    return summ.visit_counts(_stages(spark, tables_dir).detail)
+    return summ.visit_counts(_stages(spark, tables_dir).summary_rows)
 
 
 def wait_day_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Waiting days per grain by visit type."""
-    return summ.wait_day_sums(_stages(spark, tables_dir).detail)
+    return summ.wait_day_sums(_stages(spark, tables_dir).summary_rows)
 
 
 def attended_assignment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attended rows per grain by assignment type."""
-    return summ.attended_assignment_counts(_stages(spark, tables_dir).detail)
+    return summ.attended_assignment_counts(_stages(spark, tables_dir).summary_rows)
 
 
 def effective_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Effective appointments per grain."""
-    return summ.effective_slots(_stages(spark, tables_dir).detail)
+    return summ.effective_slots(_stages(spark, tables_dir).summary_rows)
 
 
 def summary_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,4 +252,4 @@ def summary_of_extract_files(spark: SparkSession, extracts_dir: str,
     bookings = read_extract_file(spark, extracts_dir, "bookings", S.BOOKINGS_SCHEMA)
     agenda = read_extract_file(spark, extracts_dir, "agenda", S.AGENDA_SCHEMA)
     stages = appt.build_stages(bookings, agenda, read_catalog(spark, tables_dir))
-    return summ.daily_summary(stages.detail)
+    return summ.daily_summary(stages.summary_rows)

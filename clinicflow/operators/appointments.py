@@ -18,6 +18,7 @@ and appointments with a missing slot key never have a predecessor.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -38,9 +39,16 @@ def _all_not_null(names) -> Column:
     return reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names])
 
 
-def _row_spread(df: DataFrame) -> Column:
-    """A deterministic hash of the whole row, used to spread rows with null keys."""
-    return F.xxhash64(*[F.col(c) for c in df.columns])
+# Columns hashed to spread rows that have no appointment id over the join's tasks.
+# They are ones the daily summary reads anyway, so the spread does not stop
+# Spark from pruning the other columns out of the scan.
+ID_SPREAD_COLUMNS = S.SLOT_KEYS + ["status", "payer", "visit_type", "affiliation", "service",
+                                   "booked_date"]
+
+
+def _row_spread(df: DataFrame, columns=None) -> Column:
+    """A deterministic hash of the row (or of ``columns``), used to spread rows with null keys."""
+    return F.xxhash64(*[F.col(c) for c in (columns or df.columns)])
 
 
 def clean_bookings(bookings: DataFrame) -> DataFrame:
@@ -80,13 +88,16 @@ def enrich_from_agenda(df: DataFrame, attributes: DataFrame) -> DataFrame:
     """Left-join the agenda attributes by appointment id.
 
     Ids compare exactly as text.  A repeated agenda id repeats the row; a null id
-    never matches.  Null ids get a distinct row-hash join key so that they spread
-    over the shuffle instead of landing in one partition.
+    never matches.  Null ids get a row-hash join key (over ``ID_SPREAD_COLUMNS``)
+    so that they spread over the shuffle instead of landing in one partition;
+    exact copies still share a key, and adaptive execution splits such a skewed
+    partition of the join.
     """
     keyed = df.withColumn(
         "_join_id",
         F.coalesce(F.col("appointment_id"),
-                   F.concat(F.lit("\u0000"), _row_spread(df).cast("string"))))
+                   F.concat(F.lit("\u0000"),
+                            _row_spread(df, ID_SPREAD_COLUMNS).cast("string"))))
     right = attributes.withColumnRenamed("appointment_id", "_agenda_id")
     joined = keyed.join(right, keyed["_join_id"] == right["_agenda_id"], "left")
     return joined.select(*df.columns, *S.AGENDA_ATTRIBUTES)
@@ -155,11 +166,13 @@ HOT_SLOT_ROWS = 1_000_000
 def _slot_order(df: DataFrame) -> list[Column]:
     """Order within a slot: digit-only ids by value, then id text, then the other columns.
 
-    Status comes first among the tie-breaking columns so that a repeated id is
-    labelled the same way wherever its copies land.
+    The tie-breaking columns start with :data:`S.LABEL_TIEBREAK` (status, then
+    what the daily summary reads), so labelling only those columns gives the
+    summary the same counts as labelling the full detail.
     """
-    tiebreak = [c for c in df.columns if c not in S.SLOT_KEYS and c != "appointment_id"]
-    tiebreak = ["status"] + [c for c in tiebreak if c != "status"]
+    rest = [c for c in df.columns if c not in S.SLOT_KEYS and c != "appointment_id"]
+    tiebreak = ([c for c in S.LABEL_TIEBREAK if c in rest]
+                + [c for c in rest if c not in S.LABEL_TIEBREAK])
     return ([digit_id_value("appointment_id").asc_nulls_last(),
              F.col("appointment_id").asc_nulls_last()]
             + [F.col(c).asc_nulls_last() for c in tiebreak])
@@ -238,12 +251,26 @@ def label_reschedules(df: DataFrame, hot_slot_rows: int = HOT_SLOT_ROWS) -> Data
 
 @dataclass
 class AppointmentStages:
-    """The intermediate tables of one appointment run, shared by its five outputs."""
+    """The intermediate tables of one appointment run, shared by its five outputs.
+
+    The labelled tables are built on first use: ``detail`` (48 columns, dates
+    typed) for the detail outputs, and ``summary_rows`` (only the columns the
+    daily summary reads) for the summary, so that the summary's plan prunes the
+    other columns from the scans and the slot shuffle.
+    """
 
     open_slots: DataFrame
     looked_up: DataFrame
     filled: DataFrame
-    detail: DataFrame  # 48 columns, dates typed
+    dated: DataFrame  # 47 columns, dates typed, no labels yet
+
+    @cached_property
+    def detail(self) -> DataFrame:
+        return label_reschedules(self.dated).select(*S.DETAIL_COLUMNS)
+
+    @cached_property
+    def summary_rows(self) -> DataFrame:
+        return label_reschedules(self.dated.select(*S.SUMMARY_INPUT_COLUMNS))
 
     def unmapped_services(self) -> DataFrame:
         return unmapped_services(self.looked_up).select(*S.AUDIT_COLUMNS)
@@ -282,9 +309,8 @@ def build_stages(bookings: DataFrame, agenda: DataFrame, catalog: DataFrame,
     if parse_preferred:
         dated = dated.withColumn("preferred_date", parse_dmy("preferred_date"))
     dated = dated.withColumn("wait_days", wait_days("appt_date", "booked_date"))
-    detail = label_reschedules(dated).select(*S.DETAIL_COLUMNS)
     return AppointmentStages(open_slots=slots, looked_up=looked_up, filled=filled,
-                             detail=detail)
+                             dated=dated)
 
 
 def format_detail_dates(detail: DataFrame, parse_preferred: bool = False) -> DataFrame:

@@ -60,6 +60,15 @@ SLOT_KEYS = ["site", "specialty", "doctor", "appt_date", "appt_time"]
 GRAIN_KEYS = ["payer", "appt_date", "care_type", "site", "report_service"]
 GRAIN_NAMES = ["Responsable", "Fecha", "Tipo", "Sede", "Nieto"]
 
+# Within a slot, rows tied on appointment id are ordered by these columns first, then
+# by all others: status, then every column the daily summary reads.  Rows tied on
+# these are alike for the summary, so it can be labelled from these columns alone.
+LABEL_TIEBREAK = ["status", "payer", "care_type", "report_service", "visit_type",
+                  "affiliation", "assignment_type", "wait_days"]
+
+# The detail columns the daily summary needs, labels included.
+SUMMARY_INPUT_COLUMNS = ["appointment_id"] + SLOT_KEYS + LABEL_TIEBREAK
+
 # Dates written as day/month/year text in the extracts.
 DMY_DATE_COLUMNS = ["booked_date", "appt_date", "birth_date"]
 

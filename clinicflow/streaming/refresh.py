@@ -123,7 +123,7 @@ def summary_of_days(agenda: DataFrame, catalog: DataFrame) -> Callable[[DataFram
               .join(broadcast_if_small(days.withColumn("_on_day", F.lit(True))), "_day", "left")
               .where(F.col("_id").isNotNull() | F.col("_on_day").isNotNull())
               .select(*S.AGENDA_COLUMNS))
-        detail = appt.build_stages(bookings, a, catalog).detail
+        detail = appt.build_stages(bookings, a, catalog).summary_rows
         detail = detail.join(broadcast_if_small(days), detail["appt_date"] == F.col("_day"),
                              "left_semi")
         return (summ.daily_summary(detail)
