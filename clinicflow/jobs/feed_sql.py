@@ -130,3 +130,10 @@ PUBLISH_EXTRACT_BY_PERIOD_SQL = (
 CSV_EXTRACT_ROUNDTRIP_SQL = f"SELECT {_RECORD_COLS} FROM source_records"
 
 WORKBOOK_IMPORT_VALUES_SQL = f"SELECT {_RECORD_COLS} FROM source_records"
+
+RECORD_LATENESS_PROFILE_SQL = (
+    "SELECT feed_id, strftime(record_date, '%Y%m') AS period, count(*)::BIGINT AS rows, "
+    + ", ".join(f"count(*) FILTER (WHERE CAST(recorded_at AS DATE) - record_date > {d})::BIGINT "
+                f"AS late_{d}d" for d in (1, 7, 30))
+    + ", max(CAST(recorded_at AS DATE) - record_date) AS max_late_days "
+    "FROM source_records WHERE record_date IS NOT NULL GROUP BY 1, 2")

@@ -163,3 +163,8 @@ def workbook_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_workbooks(_records_with_periods(spark, tables_dir), folder,
                     by=["feed_name", "period"], columns=S.SOURCE_RECORD_COLUMNS)
     return read_workbooks(spark, folder, S.SOURCE_RECORDS_SCHEMA)
+
+
+def record_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and month, how many records arrived 1, 7 and 30 days late, and the worst delay."""
+    return fd.record_lateness(_records(spark, tables_dir))

@@ -183,3 +183,24 @@ def feed_run_backfill(runs: DataFrame, feeds: DataFrame, records: DataFrame) ->
     rows = F.when(F.col("kind") == "snapshot", F.col("_total")).otherwise(F.col("_rows"))
     return out.select("run_id", "feed_id", "name", "window_start", "window_end",
                       "period_label", F.coalesce(rows, F.lit(0)).cast("bigint").alias("rows"))
+
+
+# Arrival delays, in days after the record date, that the lateness profile counts.
+LATENESS_DAYS = [1, 7, 30]
+
+
+def record_lateness(records: DataFrame) -> DataFrame:
+    """Per feed and month of record date: how late records arrived, to size lookbacks.
+
+    Columns: ``feed_id``, ``period`` (yyyyMM), ``rows``, ``late_1d`` / ``late_7d`` /
+    ``late_30d`` (rows recorded more than that many days after their record
+    date) and ``max_late_days``.  Records without a record date have no period
+    and are left out.  One grouped aggregate, combined map-side, so a feed with
+    most of the rows still spreads over many tasks.
+    """
+    dated = records.where(F.col("record_date").isNotNull())
+    late = F.datediff(F.to_date("recorded_at"), F.col("record_date"))
+    counts = [F.count_if(late > d).cast("bigint").alias(f"late_{d}d") for d in LATENESS_DAYS]
+    return (dated.groupBy("feed_id", F.date_format("record_date", "yyyyMM").alias("period"))
+            .agg(F.count(F.lit(1)).alias("rows"), *counts,
+                 F.max(late).alias("max_late_days")))

@@ -65,6 +65,8 @@ REPORTS = {
     "resolved_windows": (feed.resolved_windows, fsql.RESOLVED_WINDOWS_SQL),
     "period_labels": (feed.period_labels, fsql.PERIOD_LABELS_SQL),
     "feed_run_backfill": (feed.feed_run_backfill, fsql.FEED_RUN_BACKFILL_SQL),
+    "record_lateness_profile": (feed.record_lateness_profile,
+                                fsql.RECORD_LATENESS_PROFILE_SQL),
     "day_feed_extract": (feed.day_feed_extract, fsql.DAY_FEED_EXTRACT_SQL),
     "month_feed_extract": (feed.month_feed_extract, fsql.MONTH_FEED_EXTRACT_SQL),
     "readmission_lookback_extract": (feed.readmission_lookback_extract,
