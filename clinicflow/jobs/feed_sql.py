@@ -137,3 +137,13 @@ RECORD_LATENESS_PROFILE_SQL = (
                 f"AS late_{d}d" for d in (1, 7, 30))
     + ", max(CAST(recorded_at AS DATE) - record_date) AS max_late_days "
     "FROM source_records WHERE record_date IS NOT NULL GROUP BY 1, 2")
+
+FEED_RUN_GAPS_SQL = (
+    "WITH dated AS (SELECT * FROM extract_runs WHERE as_of IS NOT NULL), "
+    "nights AS (SELECT feed_id, "
+    "CAST(unnest(generate_series(min(as_of), max(as_of), INTERVAL 1 DAY)) AS DATE) AS d "
+    "FROM dated GROUP BY feed_id) "
+    "SELECT n.feed_id, f.name, n.d AS missing_date FROM nights n "
+    "LEFT JOIN feed_specs f USING (feed_id) "
+    "WHERE NOT EXISTS (SELECT 1 FROM dated r WHERE r.feed_id = n.feed_id AND r.as_of = n.d "
+    "AND r.outcome IN ('ok', 'manual'))")

@@ -168,3 +168,8 @@ def workbook_import(spark: SparkSession, tables_dir: str) -> DataFrame:
 def record_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed and month, how many records arrived 1, 7 and 30 days late, and the worst delay."""
     return fd.record_lateness(_records(spark, tables_dir))
+
+
+def feed_run_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed, the nights with no finished or backfilled run, for planning backfills."""
+    return fd.run_gaps(_runs(spark, tables_dir), _feeds(spark, tables_dir))

@@ -204,3 +204,25 @@ def record_lateness(records: DataFrame) -> DataFrame:
     return (dated.groupBy("feed_id", F.date_format("record_date", "yyyyMM").alias("period"))
             .agg(F.count(F.lit(1)).alias("rows"), *counts,
                  F.max(late).alias("max_late_days")))
+
+
+# Run outcomes that cover their night: a run that finished, or a manual backfill.
+COVERING_OUTCOMES = ["ok", "manual"]
+
+
+def run_gaps(runs: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Nights between a feed's first and last logged run that no covering run has.
+
+    Columns: ``feed_id``, ``name``, ``missing_date``.  The nights are generated
+    per feed from its first to its last run date (bounded by the calendar, not
+    by the data) and anti-joined to the covered (feed, night) pairs.
+    """
+    dated = runs.where(F.col("as_of").isNotNull())
+    nights = (dated.groupBy("feed_id").agg(F.min("as_of").alias("_first"),
+                                           F.max("as_of").alias("_last"))
+              .select("feed_id", F.explode(F.sequence("_first", "_last")).alias("missing_date")))
+    covered = (dated.where(F.col("outcome").isin(COVERING_OUTCOMES))
+               .select("feed_id", F.col("as_of").alias("missing_date")).distinct())
+    gaps = nights.join(covered, ["feed_id", "missing_date"], "left_anti")
+    names = broadcast_if_small(feeds.select("feed_id", "name"))
+    return gaps.join(names, "feed_id", "left").select("feed_id", "name", "missing_date")
