@@ -360,3 +360,11 @@ NIGHTLY_APPOINTMENT_REPORT_SQL = (
 
 SUMMARY_BACKFILL_BY_MONTH_SQL = with_summary(
     f"SELECT {SUMMARY_SELECT}, strftime(Fecha, '%Y%m') AS period FROM summary")
+
+SLOT_CHURN_BY_DOCTOR_DAY_SQL = with_detail(
+    "SELECT site, specialty, doctor, appt_date, count(DISTINCT appt_time) AS times, "
+    "count(*) AS rows, count(*) FILTER (WHERE status = 'Cancelada') AS cancelled, "
+    "count(*) FILTER (WHERE reschedule = 'Reprogramada') AS rebooked, "
+    "count(*) FILTER (WHERE reschedule = 'No Reprogramada') AS not_rebooked FROM detail "
+    "WHERE site IS NOT NULL AND specialty IS NOT NULL AND doctor IS NOT NULL "
+    "AND appt_date IS NOT NULL AND appt_time IS NOT NULL GROUP BY 1, 2, 3, 4")

@@ -253,3 +253,14 @@ def summary_of_extract_files(spark: SparkSession, extracts_dir: str,
     agenda = read_extract_file(spark, extracts_dir, "agenda", S.AGENDA_SCHEMA)
     stages = appt.build_stages(bookings, agenda, read_catalog(spark, tables_dir))
     return summ.daily_summary(stages.summary_rows)
+
+
+def slot_churn_by_doctor_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, specialty, doctor and day: times, rows, cancellations and rebookings.
+
+    Slots are labelled from the slot keys, id and status alone, which is all the
+    counts depend on, so the scans read only those columns.
+    """
+    stages = _stages(spark, tables_dir)
+    labelled = appt.label_reschedules(stages.dated.select(*summ.CHURN_INPUT_COLUMNS))
+    return summ.slot_churn(labelled)

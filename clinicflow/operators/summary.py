@@ -234,3 +234,27 @@ def summary_reconciliation(detail: DataFrame, summary: DataFrame) -> DataFrame:
     return out.select("appt_date", "detail_rows", "summary_assigned",
                       F.coalesce(F.col("detail_rows") == F.col("summary_assigned"),
                                  F.lit(False)).alias("balanced"))
+
+
+# The columns slot churn reads; rows tied on these within a slot are alike for it.
+CHURN_INPUT_COLUMNS = ["appointment_id"] + S.SLOT_KEYS + ["status"]
+DOCTOR_DAY = ["site", "specialty", "doctor", "appt_date"]
+
+
+def slot_churn(labelled: DataFrame) -> DataFrame:
+    """Per site, specialty, doctor and day: how much booked capacity churned.
+
+    Columns: the four keys, ``times`` (distinct appointment times), ``rows``,
+    ``cancelled`` (status), ``rebooked`` (rows reusing a slot freed by the
+    previous cancellation) and ``not_rebooked`` (cancellations that follow a
+    non-cancelled booking of the same slot).
+    Rows missing a slot key have no labels and are left out.
+    """
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in S.SLOT_KEYS])
+    label = F.col("reschedule")
+    return (labelled.where(complete).groupBy(*DOCTOR_DAY)
+            .agg(F.count_distinct("appt_time").alias("times"),
+                 F.count(F.lit(1)).alias("rows"),
+                 F.count_if(F.col("status") == S.CANCELLED).cast("bigint").alias("cancelled"),
+                 F.count_if(label == S.RESCHEDULED).cast("bigint").alias("rebooked"),
+                 F.count_if(label == S.NOT_RESCHEDULED).cast("bigint").alias("not_rebooked")))
