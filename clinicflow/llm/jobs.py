@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.llm import near_copies, packing, token_files
+from clinicflow.llm import (fingerprints, language, near_copies, nearest, packing, pieces,
+                            secrets, surrogates, token_files, url_filter)
 from clinicflow.llm.scratch import Scratch
 from clinicflow.llm.tokens import read_tokenizer
+from clinicflow.llm.url_filter import Rule
 from clinicflow.sources.tables import read_table
 
 
@@ -37,3 +40,69 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group the corpus into near copies and mark the document that stands for each group."""
     return near_copies.near_copies(read_table(spark, tables_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint the corpus and measure how far fingerprints follow a partial edit."""
+    return fingerprints.fingerprint_with_neighbours(read_table(spark, tables_dir, "documents"))
+
+
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find secrets in the corpus and tell those in use from copied examples."""
+    return secrets.span_report(secrets.find_secrets(read_table(spark, tables_dir, "documents")))
+
+
+#: Rules of the crawl's URL policy.
+URL_RULES = [Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"),
+             Rule("allow", "www.example.com", "/en/"), Rule("block", "net", "/es/"),
+             Rule("block", "net", "/fr/")]
+#: Words in a host's name that put its pages on the list of blocked addresses.
+SPAM_HOST_WORDS = ("spam", "pills", "casino", "porn", "viagra", "betting", "payday")
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every crawled page by the URL policy and the list of spam addresses."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    host, path = url_filter.host_and_path()
+    listed = pages.where(host.rlike("|".join(SPAM_HOST_WORDS))).select(
+        url_filter.canonical(host, path).alias("key"))
+    return url_filter.judge_urls(pages, URL_RULES, listed).drop("url")
+
+
+def held_out() -> Column:
+    """The quarter of documents from which nothing is learned, by a checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language from samples of the documents not held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = language.identify_languages(docs, docs.where(~held_out()).select("text", "lang"),
+                                        ["doc_id"])
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score",
+                        "phrase_length")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all vectors."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest.nearest_by_inner_product(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def corpus_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus with personal data replaced by surrogates.
+
+    ``clinicflow.surrogate.key`` holds the secret key.  Without it, a run draws a key of its own.
+    """
+    key = spark.conf.get("clinicflow.surrogate.key", None) or uuid.uuid4().hex
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, key)
+
+
+def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode the corpus with a SentencePiece model, decode it, and compare with the texts."""
+    docs = read_table(spark, tables_dir, "documents")
+    coded = pieces.encode_and_decode(
+        docs, pieces.read_pieces(tokenizer_file("piece_bpe_32k.model")), ["doc_id", "text"])
+    return coded.select("doc_id", "n_pieces", F.crc32("ids").alias("ids_crc32"),
+                        (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("restored"))
