@@ -200,6 +200,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     parts = (f"(1 + greatest((n - 1) div {NODE_DOCUMENTS}, (size - 1) div {NODE_SHINGLES}))")
     members = _in_parts(members.drop("n_shingles").join(sizes, "node"), parts)
     texts = texts.withColumnRenamed("doc_id", "id")
+    members = members.hint("merge")  # members grow with the corpus; no task holds them all
     links = _links_by_group(members.join(texts, "id"), "text", linked)
     groups = components(links, scratch, "groups")
 

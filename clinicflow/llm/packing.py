@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.llm.scratch import Scratch
-from clinicflow.llm.tokens import encode_rows
+from clinicflow.llm.tokens import encode_texts
+from clinicflow.operators.tables import broadcast_if_small
 
 SEQUENCE_TOKENS = 4096
 
@@ -153,8 +154,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 1,
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part, rows = batch.slice(at, 256), []
-                for doc_id, ids in zip(part.column(0),
-                                       encode_rows(part.column(1), shared.value, end_id)):
+                coded = encode_texts(part.column(1).to_pylist(), shared.value, end_id)
+                for doc_id, ids in zip(part.column(0), coded):
                     for piece, start in enumerate(range(0, len(ids) // 4, size)):
                         own = ids[4 * start: 4 * (start + size)]
                         length = len(own) // 4
@@ -177,8 +178,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 1,
         sequences, offsets = places.value.find(lengths.to_numpy(), ranks.to_numpy())
         return pd.DataFrame({"sequence_id": sequences, "offset": offsets})
 
-    ranked = pieces.join(tasks.select("length", "task", before.alias("before")),
-                         ["length", "task"])
+    before = broadcast_if_small(tasks.select("length", "task", before.alias("before")))
+    ranked = pieces.join(before, ["length", "task"])
     placed = ranked.withColumn("at", place("length", F.col("place") + F.col("before")))
     return placed.select("doc_id", "piece", "start", "length", "ids", "at.sequence_id",
                          "at.offset")

@@ -22,7 +22,7 @@ from clinicflow.sources.workbooks import ship_package
 SPACE = "▁"
 #: Spaces with the word after them: no piece continues from a word into a space.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-REMEMBERED_WORDS, REMEMBERED_PAIRS = 400_000, 2_000_000
+REMEMBERED_WORDS, REMEMBERED_PAIRS = 1_000_000, 800_000
 
 
 class PieceTransducer:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.llm.huffman import Coder, Decoder, code_lengths
 from clinicflow.llm.scratch import Scratch
-from clinicflow.llm.tokens import encode_rows, narrow, widen
+from clinicflow.llm.tokens import encode_texts, narrow, widen
 
 #: Ids after which a block is closed; a longer document has a longer block of its own.
 BLOCK_IDS = 1 << 18
@@ -50,7 +50,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                ids = [narrow(x) for x in encode_rows(part.column(1), shared.value, end_id)]
+                texts = part.column(1).to_pylist()
+                ids = [narrow(x) for x in encode_texts(texts, shared.value, end_id)]
                 yield pa.record_batch([part.column(0), pa.array(ids, pa.binary())], schema=_IDS)
 
     scratch = Scratch(spark, "token-files")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -19,7 +19,7 @@ WHITE_SPACE = " \t\n\x0b\x0c\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205
 WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
 #: Words remembered per worker before the memory starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_200_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -39,22 +39,16 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str | None) -> bytes:
-        words = WORD.findall(text or "")
-        known = self.known
-        try:
-            return b"".join([known[word] for word in words])
-        except KeyError:
-            self._learn(words)
-            return b"".join([self.known[word] for word in words])
-
-    def _learn(self, words: list[str]) -> None:
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text; the words new to this worker are encoded together."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
-        new = list(set(words).difference(self.known))
+        words = [WORD.findall(text or "") for text in texts]
+        new = list(set().union(*words).difference(self.known))
         encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(
-            (word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, encoded, strict=True))
+        self.known.update(zip(new, [array("I", e.ids).tobytes() for e in encoded]))
+        ids = self.known.__getitem__
+        return [b"".join(map(ids, own)) for own in words]
 
 
 @lru_cache(maxsize=2)
@@ -63,12 +57,10 @@ def text_encoder(tokenizer_json: str) -> TextEncoder:
     return TextEncoder(tokenizer_json)
 
 
-def encode_rows(texts, tokenizer_json: str, end_id: int) -> Iterator[bytes]:
-    """Ids of each text of an Arrow column, with ``end_id`` after them."""
-    encoder = text_encoder(tokenizer_json)
-    end = np.array([end_id], "<u4").tobytes()
-    for text in texts:
-        yield encoder.encode(text.as_py()) + end
+def encode_texts(texts: list[str | None], tokenizer_json: str, end_id: int) -> list[bytes]:
+    """Ids of each text with ``end_id`` after them."""
+    end = array("I", [end_id]).tobytes()
+    return [ids + end for ids in text_encoder(tokenizer_json).encode(texts)]
 
 
 def narrow(ids: bytes) -> bytes:
