@@ -11,12 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # day and month of one or two digits, a four-digit year, nothing before or after
-DMY_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DMY_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 DMY_PARSE_FORMAT = "d/M/yyyy"
 DMY_WRITE_FORMAT = "dd/MM/yyyy"
 
 # hours, minutes and seconds of one or two digits each
-DURATION_SHAPE = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+DURATION_SHAPE = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def _as_col(c: Column | str) -> Column:
@@ -78,7 +78,9 @@ def wait_days(appt_date: Column | str, booked_date: Column | str) -> Column:
     return F.datediff(_as_col(appt_date), _as_col(booked_date))
 
 
-def digit_id_value(c: Column | str) -> Column:
-    """Numeric value of a digit-only id, for ordering; null for any other text."""
+def digit_id_order(c: Column | str) -> Column:
+    """Sort key that orders digit-only ids of any length by value; null for any other text."""
     col = _as_col(c)
-    return F.when(col.rlike(r"^[0-9]{1,38}$"), col.try_cast("decimal(38,0)"))
+    digits = F.regexp_replace(col, r"^0+", "")
+    return F.when(col.rlike(r"^[0-9]+\z"),
+                  F.struct(F.length(digits).alias("length"), digits.alias("digits")))

@@ -368,3 +368,9 @@ SLOT_CHURN_BY_DOCTOR_DAY_SQL = with_detail(
     "count(*) FILTER (WHERE reschedule = 'No Reprogramada') AS not_rebooked FROM detail "
     "WHERE site IS NOT NULL AND specialty IS NOT NULL AND doctor IS NOT NULL "
     "AND appt_date IS NOT NULL AND appt_time IS NOT NULL GROUP BY 1, 2, 3, 4")
+
+PAYER_WAIT_PERCENTILES_SQL = with_detail(
+    "SELECT payer, strftime(appt_date, '%Y%m') AS period, count(*) AS first_visits, "
+    "quantile_cont(wait_days::DOUBLE, 0.5) AS median_wait_days, "
+    "quantile_cont(wait_days::DOUBLE, 0.9) AS p90_wait_days FROM detail "
+    f"WHERE {GRAIN_NOT_NULL} AND visit_type = 'Primer Vez' GROUP BY 1, 2")

@@ -18,8 +18,9 @@ from clinicflow.operators import audits
 from clinicflow.operators import summary as summ
 from clinicflow.operators.feeds import feed_by_name
 from clinicflow.plans import appointments as plan
-from clinicflow.session import dataset_root
-from clinicflow.sources.extracts import read_extract_file
+from clinicflow.session import dataset_root, run_folder
+from clinicflow.sources.extracts import (read_catalog_workbook, read_delivered_extract,
+                                         read_extract_file)
 from clinicflow.sources.tables import (read_agenda, read_appointment_inputs, read_bookings,
                                        read_catalog, read_table)
 
@@ -108,12 +109,12 @@ def reported_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assigned_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per grain."""
-    return summ.assigned_counts(_stages(spark, tables_dir).summary_rows)
+    return summ.assigned_counts(_stages(spark, tables_dir).dated)
 
 
 def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per grain by status."""
-    return summ.status_counts(_stages(spark, tables_dir).summary_rows)
+    return summ.status_counts(_stages(spark, tables_dir).dated)
 
 
 def reschedule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,27 +124,27 @@ def reschedule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attended_visit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attended rows per grain by visit type."""
-    return summ.attended_visit_counts(_stages(spark, tables_dir).summary_rows)
+    return summ.attended_visit_counts(_stages(spark, tables_dir).dated)
 
 
 def attended_affiliation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attended rows per grain by affiliation."""
-    return summ.attended_affiliation_counts(_stages(spark, tables_dir).summary_rows)
+    return summ.attended_affiliation_counts(_stages(spark, tables_dir).dated)
 
 
 def visit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All rows per grain by visit type."""
-    return summ.visit_counts(_stages(spark, tables_dir).summary_rows)
+    return summ.visit_counts(_stages(spark, tables_dir).dated)
 
 
 def wait_day_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Waiting days per grain by visit type."""
-    return summ.wait_day_sums(_stages(spark, tables_dir).summary_rows)
+    return summ.wait_day_sums(_stages(spark, tables_dir).dated)
 
 
 def attended_assignment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attended rows per grain by assignment type."""
-    return summ.attended_assignment_counts(_stages(spark, tables_dir).summary_rows)
+    return summ.attended_assignment_counts(_stages(spark, tables_dir).dated)
 
 
 def effective_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,8 +154,8 @@ def effective_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def summary_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date: do the summary's assigned counts add up to the detail rows?"""
-    detail = _stages(spark, tables_dir).detail
-    return summ.summary_reconciliation(detail, summ.daily_summary(detail))
+    rows = _stages(spark, tables_dir).summary_rows
+    return summ.summary_reconciliation(rows, summ.daily_summary(rows))
 
 
 def ordered_detail_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,7 +232,7 @@ def nightly_appointment_report(spark: SparkSession, tables_dir: str,
         as_of = (read_table(spark, tables_dir, "extract_runs")
                  .where(F.col("feed_id") == feed.feed_id).agg(F.max("as_of")).first()[0])
     run = plan.nightly_appointment_report(spark, bookings, agenda, catalog, as_of,
-                                          dataset_root(spark, tables_dir))
+                                          dataset_root(spark, tables_dir), strict=False)
     return run.published.select(*S.SUMMARY_COLUMNS, "period_label")
 
 
@@ -255,6 +256,29 @@ def summary_of_extract_files(spark: SparkSession, extracts_dir: str,
     return summ.daily_summary(stages.summary_rows)
 
 
+def report_of_delivered_files(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """The appointment report of extract files as they arrive, under headings of any kind.
+
+    The folder holds ``bookings`` and ``agenda``, each as ``.csv`` or ``.xlsx``, and the service
+    catalog as ``service_catalog.xlsx``.  The detail, the open slots, both audits and the summary
+    are written to a fresh folder of this run; returns the summary.
+    """
+    bookings = read_delivered_extract(spark, extracts_dir, "bookings", S.BOOKINGS_SCHEMA)
+    agenda = read_delivered_extract(spark, extracts_dir, "agenda", S.AGENDA_SCHEMA)
+    catalog = read_catalog_workbook(spark, f"{extracts_dir}/service_catalog.xlsx")
+    stages = appt.build_stages(bookings, agenda, catalog)
+    folder = run_folder(spark, "appointments/delivered")
+    plan.write_detail_and_audits(stages, folder)
+    summary = summ.daily_summary(stages.summary_rows)
+    summary.write.parquet(f"{folder}/daily_summary")
+    return spark.read.schema(summary.schema).parquet(f"{folder}/daily_summary")
+
+
+def payer_wait_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th percentile waiting days of first visits, per payer and month."""
+    return summ.payer_wait_percentiles(_stages(spark, tables_dir).dated)
+
+
 def slot_churn_by_doctor_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per site, specialty, doctor and day: times, rows, cancellations and rebookings.
 

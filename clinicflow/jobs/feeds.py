@@ -133,7 +133,7 @@ def publish_extract_by_period(spark: SparkSession, tables_dir: str) -> DataFrame
     """All source records published by feed and month, replaceable period by period."""
     rows = _records_with_periods(spark, tables_dir)
     path = f"{dataset_root(spark, tables_dir)}/records_by_period"
-    publish_by_period(rows, path, ["feed_name", "period"])
+    publish_by_period(rows, path, ["feed_name", "period"], covers_all=True)
     return read_published(spark, path, published_schema(rows, ["feed_name", "period"]))
 
 

@@ -8,6 +8,8 @@ partition, so landing a file twice never duplicates its rows.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -26,16 +28,25 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _publish_by_batch(df: DataFrame, path: str, columns: list[str]) -> DataFrame:
-    """Replace each batch's partition with ``df``'s rows and read the table back."""
-    publish_by_period(df, path, ["batch_id"])
+    """Replace each batch's partition with ``df``'s rows, clear batches without any, and read
+    the table back."""
+    publish_by_period(df, path, ["batch_id"], covers_all=True)
     data = [f for f in df.schema.fields if f.name != "batch_id"]
     schema = T.StructType(data + [T.StructField("batch_id", T.LongType(), True)])
     return df.sparkSession.read.schema(schema).parquet(path).select(*columns)
 
 
 def booking_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed lines parsed into the 37 bookings columns, each line once, by batch."""
-    parsed, _ = landing.parse_landed_lines(_lines(spark, tables_dir))
+    """Landed lines parsed into the 37 bookings columns, each line once, by batch.
+
+    Fields are bound by position.  Files whose header names other columns are reported in a
+    warning, since their values may be in the wrong columns.
+    """
+    lines = _lines(spark, tables_dir)
+    odd = [r["file_name"] for r in landing.unexpected_headers(lines).limit(20).collect()]
+    if odd:
+        warnings.warn(f"landed files with unexpected headers: {odd}", stacklevel=2)
+    parsed, _ = landing.parse_landed_lines(lines)
     path = f"{dataset_root(spark, tables_dir)}/landing/bookings"
     return _publish_by_batch(parsed, path, INGEST_COLUMNS)
 

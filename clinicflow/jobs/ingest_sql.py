@@ -15,7 +15,7 @@ DISTINCT_LINES = (
     "FROM booking_feed_lines GROUP BY batch_id, line_no)")
 
 # every field follows a comma once the line has one in front
-SPLIT = """regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)"""
+SPLIT = """regexp_extract_all(',' || line, ',([^",]*(?:"[^"]*(?:"|$)[^",]*)*)', 1)"""
 
 FIELDED_LINES = (
     f"(SELECT *, {SPLIT} AS fields, len({SPLIT})::INT AS field_count "

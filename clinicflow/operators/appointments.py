@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicflow import schemas as S
-from clinicflow.functions.dates import (digit_id_value, duration_minutes, duration_valid,
+from clinicflow.functions.dates import (digit_id_order, duration_minutes, duration_valid,
                                         format_dmy, parse_dmy, wait_days)
 from clinicflow.functions.text import is_blank, normalize_key, title_case
 from clinicflow.operators.tables import bind_columns, broadcast_if_small, keep_first
@@ -173,7 +173,7 @@ def _slot_order(df: DataFrame) -> list[Column]:
     rest = [c for c in df.columns if c not in S.SLOT_KEYS and c != "appointment_id"]
     tiebreak = ([c for c in S.LABEL_TIEBREAK if c in rest]
                 + [c for c in rest if c not in S.LABEL_TIEBREAK])
-    return ([digit_id_value("appointment_id").asc_nulls_last(),
+    return ([digit_id_order("appointment_id").asc_nulls_last(),
              F.col("appointment_id").asc_nulls_last()]
             + [F.col(c).asc_nulls_last() for c in tiebreak])
 
@@ -206,8 +206,10 @@ def _label_split_slots(df: DataFrame, order: list[Column]) -> DataFrame:
     """
     columns = df.columns
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(df.sparkSession)
+    # range bounds are sampled anew on every computation; both uses below need the same pieces
     ranged = (df.repartitionByRange(parts, *[F.col(k) for k in S.SLOT_KEYS], *order)
-                .withColumn("_piece", F.spark_partition_id()))
+                .withColumn("_piece", F.spark_partition_id()).checkpoint(eager=True))
     w = Window.partitionBy(*S.SLOT_KEYS, "_piece").orderBy(*order)
     ranged = ranged.withColumns({"_prev": F.lag("status").over(w),
                                  "_rn": F.row_number().over(w),
@@ -224,7 +226,8 @@ def _label_split_slots(df: DataFrame, order: list[Column]) -> DataFrame:
     return joined.withColumn("reschedule", label).select(*columns, "reschedule")
 
 
-def label_reschedules(df: DataFrame, hot_slot_rows: int = HOT_SLOT_ROWS) -> DataFrame:
+def label_reschedules(df: DataFrame, hot_slot_rows: int = HOT_SLOT_ROWS,
+                      slots: DataFrame | None = None) -> DataFrame:
     """Add ``reschedule``: whether a row reuses a slot freed by the previous cancellation.
 
     Rows are ordered within a slot by appointment id (digit-only ids by value, then
@@ -232,13 +235,16 @@ def label_reschedules(df: DataFrame, hot_slot_rows: int = HOT_SLOT_ROWS) -> Data
     are reproducible.  Only rows whose five slot keys are all present have a
     predecessor; the others keep their status and skip the slot grouping.
 
-    Slots are counted first (a map-side combined count of the five keys).  When
+    Slots are counted first (a map-side combined count of the five keys), in ``slots`` if
+    given: the rows before any join, which are cheaper to read.  The count only chooses the
+    plan; both plans give the same labels.  When
     no slot holds more than ``hot_slot_rows`` rows, one window per slot labels
     everything.  Otherwise the rows of those slots are labelled by
     :func:`_label_split_slots`, so no slot has to be sorted by a single task.
     """
     order = _slot_order(df)
-    hot = (df.where(_all_not_null(S.SLOT_KEYS)).groupBy(*S.SLOT_KEYS).count()
+    counted = df if slots is None else slots
+    hot = (counted.where(_all_not_null(S.SLOT_KEYS)).groupBy(*S.SLOT_KEYS).count()
              .where(F.col("count") > hot_slot_rows)
              .select(*S.SLOT_KEYS, F.lit(True).alias("_hot")))
     if hot.isEmpty():
@@ -262,15 +268,28 @@ class AppointmentStages:
     open_slots: DataFrame
     looked_up: DataFrame
     filled: DataFrame
-    dated: DataFrame  # 47 columns, dates typed, no labels yet
+    booked: DataFrame  # bookings with 47 columns, dates typed, no labels yet
+    unbooked: DataFrame  # open slots, likewise; they have no date, so no label either
+    slots: DataFrame  # slot keys of the bookings before any join
+    parse_preferred: bool = False
+
+    @property
+    def dated(self) -> DataFrame:
+        return self.booked.unionByName(self.unbooked)
+
+    def labelled(self, columns: list[str]) -> DataFrame:
+        """The given columns of all rows with their labels; only bookings are grouped by slot."""
+        labelled = label_reschedules(self.booked.select(*columns), slots=self.slots)
+        return labelled.unionByName(self.unbooked.select(
+            *columns, F.col("status").alias("reschedule")))
 
     @cached_property
     def detail(self) -> DataFrame:
-        return label_reschedules(self.dated).select(*S.DETAIL_COLUMNS)
+        return self.labelled(self.booked.columns).select(*S.DETAIL_COLUMNS)
 
     @cached_property
     def summary_rows(self) -> DataFrame:
-        return label_reschedules(self.dated.select(*S.SUMMARY_INPUT_COLUMNS))
+        return self.labelled(S.SUMMARY_INPUT_COLUMNS)
 
     def unmapped_services(self) -> DataFrame:
         return unmapped_services(self.looked_up).select(*S.AUDIT_COLUMNS)
@@ -279,7 +298,7 @@ class AppointmentStages:
         return visit_type_errors(self.filled).select(*S.AUDIT_COLUMNS)
 
     def appointment_detail(self) -> DataFrame:
-        return format_detail_dates(self.detail)
+        return format_detail_dates(self.detail, self.parse_preferred)
 
 
 def build_stages(bookings: DataFrame, agenda: DataFrame, catalog: DataFrame,
@@ -300,17 +319,29 @@ def build_stages(bookings: DataFrame, agenda: DataFrame, catalog: DataFrame,
     if strict:
         b = assert_well_formed(b, S.DMY_DATE_COLUMNS, ["duration"])
         slots = assert_well_formed(slots, [], ["duration"])
-    combined = append_open_slots(b, slots)
-    enriched = enrich_from_agenda(combined, agenda_attributes(a))
-    enriched = enriched.withColumn("duration", duration_minutes("duration", strict=strict))
-    looked_up = lookup_service(enriched, catalog).select(*S.AUDIT_COLUMNS)
-    filled = fill_from_service(looked_up)
-    dated = filled.withColumns({c: parse_dmy(c, strict=strict) for c in S.DMY_DATE_COLUMNS})
-    if parse_preferred:
-        dated = dated.withColumn("preferred_date", parse_dmy("preferred_date"))
-    dated = dated.withColumn("wait_days", wait_days("appt_date", "booked_date"))
-    return AppointmentStages(open_slots=slots, looked_up=looked_up, filled=filled,
-                             dated=dated)
+    # open slots have no id, so they need no agenda attributes and skip that join
+    unbooked = append_open_slots(b.limit(0), slots).withColumns(
+        {c: F.lit(None).cast("string") for c in S.AGENDA_ATTRIBUTES})
+
+    def look_up(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("duration", duration_minutes("duration", strict=strict))
+        return lookup_service(rows, catalog).select(*S.AUDIT_COLUMNS)
+
+    def with_dates(rows: DataFrame) -> DataFrame:
+        rows = fill_from_service(rows)
+        rows = rows.withColumns({c: parse_dmy(c, strict=strict) for c in S.DMY_DATE_COLUMNS})
+        if parse_preferred:
+            rows = rows.withColumn("preferred_date", parse_dmy("preferred_date"))
+        return rows.withColumn("wait_days", wait_days("appt_date", "booked_date"))
+
+    booked, free = look_up(enrich_from_agenda(b, agenda_attributes(a))), look_up(unbooked)
+    looked_up = booked.unionByName(free)
+    slots_of_bookings = b.select(*[
+        parse_dmy(c).alias(c) if c in S.DMY_DATE_COLUMNS else c for c in S.SLOT_KEYS])
+    return AppointmentStages(open_slots=slots, looked_up=looked_up,
+                             filled=fill_from_service(looked_up), booked=with_dates(booked),
+                             unbooked=with_dates(free), slots=slots_of_bookings,
+                             parse_preferred=parse_preferred)
 
 
 def format_detail_dates(detail: DataFrame, parse_preferred: bool = False) -> DataFrame:
@@ -346,7 +377,7 @@ def ordered_export(spark: SparkSession, detail: DataFrame) -> DataFrame:
     # rows tied on the slot and id may go in any order; the remaining columns make
     # the order total, so reruns write byte-identical files
     keys += [F.col(c).asc_nulls_last() for c in EXPORT_TIEBREAK]
-    ranked = (detail.withColumn("_id_value", digit_id_value("appointment_id"))
+    ranked = (detail.withColumn("_id_value", digit_id_order("appointment_id"))
                     .repartitionByRange(*keys).sortWithinPartitions(*keys))
     ranked = ranked.checkpoint(eager=True)
     ranked = ranked.withColumns({"_part": F.spark_partition_id(),

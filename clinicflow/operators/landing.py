@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from clinicflow import schemas as S
 
-# one CSV field: a double-quoted run (doubled quotes inside) or anything up to a comma
-# One field after its leading comma: a quoted run (doubled quotes inside) or
-# unquoted text.  The line gets a comma in front, so every field, the first and
-# empty ones too, is matched by a non-empty match.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# One field after its leading comma: text up to the next comma outside double quotes.  A
+# quote that is never closed runs to the end of the line, so no text is lost.  The line gets
+# a comma in front, so every field, the first and empty ones too, has a non-empty match.
+# Nothing is matched twice, so fields may have any length.
+FIELD_PATTERN = r',([^",]*+(?:"[^"]*+(?:"|\z)[^",]*+)*+)'
 BYTE_ORDER_MARK = "\ufeff"
 EXPECTED_HEADER = ",".join(S.BOOKING_COLUMNS)
 LINE_KEYS = ["batch_id", "line_no"]
@@ -46,6 +46,12 @@ def header_matches(line: Column | str) -> Column:
     return F.lower(bare) == F.lit(EXPECTED_HEADER.lower())
 
 
+def unexpected_headers(lines: DataFrame) -> DataFrame:
+    """Header lines of landed files that do not name the 37 bookings columns in order."""
+    headers = lines.where(F.col("line_no") == 1)
+    return headers.where(~header_matches("line")).select("batch_id", "file_name").distinct()
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (batch_id, line_no): the earliest landing, its file and text.
 

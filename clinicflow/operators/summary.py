@@ -236,6 +236,18 @@ def summary_reconciliation(detail: DataFrame, summary: DataFrame) -> DataFrame:
                                  F.lit(False)).alias("balanced"))
 
 
+def payer_wait_percentiles(detail: DataFrame) -> DataFrame:
+    """Exact percentiles of the waits of first visits, per payer and month of appointment.
+
+    A wait is a number of days, so the aggregate keeps a short table of waits and counts.
+    """
+    visits = complete_grain(detail).where(F.col("visit_type") == S.FIRST_VISIT)
+    return visits.groupBy("payer", F.date_format("appt_date", "yyyyMM").alias("period")).agg(
+        F.count("*").alias("first_visits"),
+        F.percentile("wait_days", 0.5).alias("median_wait_days"),
+        F.percentile("wait_days", 0.9).alias("p90_wait_days"))
+
+
 # The columns slot churn reads; rows tied on these within a slot are alike for it.
 CHURN_INPUT_COLUMNS = ["appointment_id"] + S.SLOT_KEYS + ["status"]
 DOCTOR_DAY = ["site", "specialty", "doctor", "appt_date"]

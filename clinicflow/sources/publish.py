@@ -45,11 +45,10 @@ def _write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -
        .partitionBy(*partition_cols).parquet(path))
 
 
-def _clear(spark: SparkSession, data_schema: T.StructType, path: str,
-           values: dict[str, object]) -> None:
+def _clear(spark: SparkSession, data_schema: T.StructType, folder: str) -> None:
     """Replace one partition's content with no rows."""
     empty = spark.createDataFrame([], data_schema)
-    empty.coalesce(1).write.mode("overwrite").parquet(f"{path}/{partition_dir(values)}")
+    empty.coalesce(1).write.mode("overwrite").parquet(folder)
 
 
 def published_schema(df: DataFrame, partition_cols: Sequence[str]) -> T.StructType:
@@ -64,29 +63,46 @@ def read_published(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
+def _files_by_partition(spark: SparkSession, path: str) -> dict[str, set[str]]:
+    """Data files of each partition folder of a published table; none if it is new."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found: dict[str, set[str]] = {}
+    files = fs.listFiles(root, True) if fs.exists(root) else None
+    while files is not None and files.hasNext():
+        folder, _, name = files.next().getPath().toString().rpartition("/")
+        if not name.startswith(("_", ".")):
+            found.setdefault(folder[folder.index(root.getName()) + len(root.getName()) + 1:],
+                             set()).add(name)
+    return found
+
+
 def publish_by_period(df: DataFrame, path: str, partition_cols: Sequence[str],
                       covered: Iterable[Sequence[object]] | None = None,
-                      materialize: bool = False) -> list[tuple]:
+                      covers_all: bool = False, materialize: bool = False) -> None:
     """Replace the partitions ``df`` has rows for; clear ``covered`` ones it has none for.
 
-    Partition columns must be text.  Returns the partition values written.  The
-    distinct partition values are bounded by the calendar (feeds times months),
-    not by the data, so listing them on the driver is cheap.  ``materialize``
-    checkpoints ``df`` first (to the shared checkpoint folder), so that an
-    expensive but small result, such as an aggregate, is computed once for both
-    the listing and the write.
+    Partition columns must be text.  With ``covers_all``, ``df`` is the whole table, and every
+    published partition that it has no rows for is cleared.  What the write left behind shows
+    in the table's files, so ``df`` is computed once.  ``materialize`` checkpoints ``df`` first
+    (to the shared checkpoint folder), for a small result that is costly to recompute.
     """
     spark = df.sparkSession
     if materialize:
         checkpoint_dir(spark)
         df = df.checkpoint(eager=True)
-    present = [tuple(r) for r in df.select(*partition_cols).distinct().collect()]
+    clears = covers_all or covered is not None
+    before = _files_by_partition(spark, path) if clears else {}
     _write_partitions(df, path, partition_cols)
-    if covered is not None:
-        data_schema = T.StructType([f for f in df.schema.fields if f.name not in partition_cols])
-        for values in set(map(tuple, covered)) - set(present):
-            _clear(spark, data_schema, path, dict(zip(partition_cols, values)))
-    return present
+    if not before:
+        return
+    after = _files_by_partition(spark, path)
+    stale = {folder for folder, files in before.items() if files & after.get(folder, set())}
+    if not covers_all:
+        stale &= {partition_dir(dict(zip(partition_cols, values))) for values in covered}
+    data_schema = T.StructType([f for f in df.schema.fields if f.name not in partition_cols])
+    for folder in stale:
+        _clear(spark, data_schema, f"{path}/{folder}")
 
 
 def publish_label(df: DataFrame, path: str, label: str,

@@ -249,8 +249,13 @@ def _convert(raw, cell_type: str | None, dtype: T.DataType):
     return raw
 
 
-def decode_workbook(data: bytes, schema: T.StructType) -> Iterator[tuple[int, list]]:
-    """(sheet row number, values by schema field) for every data row of the first sheet."""
+def decode_workbook(data: bytes, schema: T.StructType,
+                    by_position: bool = False) -> Iterator[tuple[int, list]]:
+    """(sheet row number, values by schema field) for every data row of the first sheet.
+
+    Fields are found by their heading, or by position whatever the headings say; the sheet
+    must then have as many columns as the schema.
+    """
     with zipfile.ZipFile(io.BytesIO(data)) as zf:
         strings = _shared_strings(zf)
         with zf.open(_first_sheet_path(zf)) as sheet:
@@ -288,6 +293,11 @@ def decode_workbook(data: bytes, schema: T.StructType) -> Iterator[tuple[int, li
                     lower = {k.lower(): i for k, i in header.items()}
                     positions = [header.get(f.name, lower.get(f.name.lower(), -1))
                                  for f in schema.fields]
+                    if by_position:
+                        positions = list(range(len(schema.fields)))
+                        if max(cells, default=-1) + 1 != len(positions):
+                            raise ValueError(f"expected {len(positions)} columns, found "
+                                             f"{max(cells, default=-1) + 1}")
                     continue
                 values = []
                 for f, pos in zip(schema.fields, positions):
@@ -329,11 +339,11 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def read_workbooks(spark: SparkSession, path: str, schema: T.StructType,
-                   batch_rows: int = 50_000) -> DataFrame:
+                   batch_rows: int = 50_000, by_position: bool = False) -> DataFrame:
     """Read every workbook under ``path`` (a file, folder or glob) into one table.
 
     Columns: ``file_name``, ``row_ordinal`` (sheet row number, 2 for the first data
-    row), then ``schema``'s fields matched to the header by name.  Cells are
+    row), then ``schema``'s fields matched to the header by name, or ``by_position``.  Cells are
     converted to the schema's types; empty cells are null.
     """
     ship_package(spark)
@@ -350,7 +360,7 @@ def read_workbooks(spark: SparkSession, path: str, schema: T.StructType,
             contents = batch.column("content").to_pylist()
             for file_path, content in zip(paths, contents):
                 columns: list[list] = [[] for _ in out_schema.fields]
-                for number, values in decode_workbook(content, schema):
+                for number, values in decode_workbook(content, schema, by_position):
                     columns[0].append(file_path)
                     columns[1].append(number)
                     for i, v in enumerate(values, start=2):

@@ -99,8 +99,16 @@ def test_wait_days_negative_when_booked_after(spark):
     assert got == [9, -2]
 
 
-def test_digit_id_value_orders_padded_ids(spark):
-    df = spark.createDataFrame([("0012",), ("9",), ("12a",), (None,)], "v string")
-    got = [r[0] for r in df.select(dates.digit_id_value("v").cast("long")).collect()]
-    assert got == [12, 9, None, None]
-    assert df.select(F.lit(1)).count() == 4
+def test_digit_ids_order_by_value_at_any_length(spark):
+    ids = ["0012", "9", "12a", None, "9" * 40, "1" + "0" * 40, "000", "7\n"]
+    df = spark.createDataFrame([(v,) for v in ids], "v string")
+    key = dates.digit_id_order("v")
+    got = [r[0] for r in df.where(key.isNotNull()).orderBy(key).collect()]
+    assert got == ["000", "9", "0012", "9" * 40, "1" + "0" * 40]
+
+
+def test_text_after_a_duration_or_date_is_malformed(spark):
+    df = spark.createDataFrame([("00:20:00", "01/02/2025"), ("00:20:00\n", "01/02/2025\n")],
+                               "d string, t string")
+    got = df.select(dates.duration_minutes("d"), dates.parse_dmy("t").isNotNull()).collect()
+    assert [tuple(r) for r in got] == [(20, True), (None, False)]

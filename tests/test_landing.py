@@ -45,3 +45,20 @@ def test_parse_sets_aside_wrong_widths_and_drops_replays(spark):
     assert parsed.count() == 1
     q = quarantined.collect()
     assert len(q) == 1 and q[0]["field_count"] == len(S.BOOKING_COLUMNS) - 2
+
+
+def test_quotes_inside_and_long_fields_lose_no_text(spark):
+    long = '"' + "x, " * 40_000 + '""' * 5_000 + '"'
+    lines = {'ab"c,d"e,2': ['ab"c,d"e', "2"], '"abc"def,2': ['"abc"def', "2"],
+             'a,"b,c': ["a", '"b,c'], f"{long},z": [long, "z"]}
+    df = spark.createDataFrame([(v,) for v in lines], "line string")
+    got = {r.line: r.fields for r in df.select("line", landing.split_fields("line").alias("fields"))
+           .collect()}
+    assert got == lines
+
+
+def test_headers_with_other_names_are_found(spark):
+    rows = [(1, "a.csv", 1, ",".join(S.BOOKING_COLUMNS)), (2, "b.csv", 1, "id,when"),
+            (2, "b.csv", 2, "1,2")]
+    lines = spark.createDataFrame(rows, "batch_id long, file_name string, line_no int, line string")
+    assert [tuple(r) for r in landing.unexpected_headers(lines).collect()] == [(2, "b.csv")]

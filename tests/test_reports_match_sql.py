@@ -58,6 +58,7 @@ REPORTS = {
     "attended_assignment_counts": (appt.attended_assignment_counts,
                                    asql.ATTENDED_ASSIGNMENT_COUNTS_SQL),
     "effective_slots": (appt.effective_slots, asql.EFFECTIVE_SLOTS_SQL),
+    "payer_wait_percentiles": (appt.payer_wait_percentiles, asql.PAYER_WAIT_PERCENTILES_SQL),
     "slot_churn_by_doctor_day": (appt.slot_churn_by_doctor_day,
                                  asql.SLOT_CHURN_BY_DOCTOR_DAY_SQL),
     "day_windows": (feed.day_windows, fsql.DAY_WINDOWS_SQL),

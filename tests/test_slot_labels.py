@@ -6,6 +6,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from clinicflow import schemas as S
 from clinicflow.operators.appointments import label_reschedules
 
@@ -65,3 +67,23 @@ def test_split_slots_match_one_window_and_python(spark):
     split = Counter(tuple(r) for r in label_reschedules(df, hot_slot_rows=50).collect())
     assert split == plain
     assert plain == _python_labels(rows)
+
+
+def test_a_slot_of_many_rows_gets_the_same_labels_in_pieces(spark):
+    statuses = F.array(*[F.lit(x) for x in STATUSES])
+    df = spark.range(300_000).select(
+        F.pmod(F.xxhash64("id"), F.lit(200_000)).cast("string").alias("appointment_id"),
+        *[F.lit("s").alias(c) for c in S.SLOT_KEYS],
+        F.get(statuses, F.pmod(F.hash("id"), F.lit(6))).alias("status"))
+
+    def counts(**options):
+        rows = label_reschedules(df, **options).groupBy("appointment_id", "status", "reschedule")
+        return rows.count().agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+
+    plain = counts()
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            assert counts(hot_slot_rows=1000) == plain
+        finally:
+            spark.conf.unset("spark.sql.exchange.reuse")
