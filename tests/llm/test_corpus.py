@@ -89,8 +89,34 @@ def test_packing_is_gapless_and_tight(docs, nothing):
         assert row.offset == ends[row.sequence_id] and len(row.ids) == 4 * row.length
         ends[row.sequence_id] += row.length
     assert max(ends.values()) <= 512
-    over_half = sum(row.length > 256 for row in rows)  # no two of these fit together
-    assert len(ends) <= max(-(-sum(ends.values()) // 512), over_half) + 1
+    assert len(ends) <= _first_fit(sorted((r.length for r in rows), reverse=True), 512)
+
+
+def _first_fit(lengths, size):
+    """Sequences that plain first-fit packing of falling lengths needs."""
+    gaps = []
+    for length in lengths:
+        at = next((i for i, gap in enumerate(gaps) if gap >= length), None)
+        if at is None:
+            gaps.append(size - length)
+        else:
+            gaps[at] -= length
+    return len(gaps)
+
+
+def test_pieces_cut_from_full_sequences_are_packed_without_a_gap():
+    lengths, random_ = [], random.Random(4)
+    for _ in range(3000):
+        cuts = sorted(random_.sample(range(1, 512), random_.randint(1, 6)))
+        lengths += np.diff([0, *cuts, 512]).tolist()
+    patterns = packing.plan(Counter(lengths), 512)
+    used = Counter()
+    for pattern, times in patterns:
+        assert sum(pattern) <= 512
+        for length in pattern:
+            used[length] += times
+    assert used == Counter(lengths)
+    assert sum(times for _, times in patterns) <= 3000 * 1.002
 
 
 def test_near_copies_match_brute_force(docs, nothing, monkeypatch):
