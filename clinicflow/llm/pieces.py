@@ -10,7 +10,7 @@ the shortest path in the tropical semiring is exactly the model's own segmentati
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,18 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 REMEMBERED_WORDS, REMEMBERED_PAIRS = 1_000_000, 800_000
 
 
+class Remembered(dict):
+    """Results of a function, each computed when it is first asked for."""
+
+    def __init__(self, function: Callable[[str], bytes]):
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, key: str) -> bytes:
+        found = self[key] = self.function(key)
+        return found
+
+
 class PieceTransducer:
     """A machine for one model: pieces with their scores in order of id."""
 
@@ -37,9 +49,14 @@ class PieceTransducer:
         self.ids = {name: i for i, name in enumerate(self.names) if i not in special}
         self.scores = {name: score for i, (name, score) in enumerate(pieces) if i not in special}
         self.built = {name for name in self.ids if self._merged(name) == [name]}
-        self.longest = max(map(len, self.built))
-        self.values = {i: value for value, i in self.bytes.items()}
-        self.words: dict[str, bytes] = {}
+        #: Length of the longest piece that begins with these three characters.
+        self.reach: dict[str, int] = {}
+        for name in self.built:
+            self.reach[name[:3]] = max(len(name), self.reach.get(name[:3], 2))
+        values = {i: bytes([value]) for value, i in self.bytes.items()}
+        self.texts = [values.get(i, name.encode()) for i, name in enumerate(self.names)]
+        self.spelled = Remembered(self._spell)
+        self.words = Remembered(lambda word: b"".join(map(self.spelled.__getitem__, self.path(word))))
         self.pairs: dict[tuple[str, str], bool] = {}
 
     @staticmethod
@@ -68,47 +85,49 @@ class PieceTransducer:
     def path(self, word: str) -> list[str]:
         """The shortest path through a word, as pieces; an unknown character is its own piece.
 
-        Every beginning of the word has one open path, so its last piece is all that is kept.
+        Arcs are tried depth first, longest pieces first.  Every beginning of the word has one
+        open path, so an end from which no arc is open never has to be entered again.
         """
-        last, built, pairs, longest = [""], self.built, self.pairs, self.longest
-        for end in range(1, len(word) + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                piece = word[start:end]
+        built, pairs, reach, size = self.built, self.pairs, self.reach, len(word)
+        out, closed, last, at = [], set(), "", 0
+        end = min(size, reach.get(word[:3], 2))
+        while at < size:
+            while end > at:
+                piece = word[at:end]
                 if piece in built:
-                    if not start:
-                        break
-                    known = pairs.get((last[start], piece))
-                    if known or known is None and self._open(last[start], piece):
-                        break
-            last.append(piece)
-        out, end = [], len(word)
-        while end:
-            out.append(last[end])
-            end -= len(last[end])
-        return out[::-1]
-
-    def _spell(self, piece: str) -> list[int]:
+                    if end not in closed:
+                        known = not at or pairs.get((last, piece))
+                        if known or known is None and self._open(last, piece):
+                            break
+                elif end == at + 1:
+                    break
+                end -= 1
+            if end > at:
+                out.append(piece)
+                last, at = piece, end
+                end = min(size, at + reach.get(word[at: at + 3], 2))
+            else:
+                closed.add(at)
+                end = at - 1
+                at -= len(out.pop())
+                last = out[-1] if out else ""
+        return out
+
+    def _spell(self, piece: str) -> bytes:
         """The id of a piece, or those of an unknown character's bytes."""
-        if piece in self.ids:
-            return [self.ids[piece]]
-        return [self.bytes[b] for b in piece.encode("utf-8", "surrogatepass")]
-
-    def _encode_word(self, word: str) -> bytes:
-        return np.array([i for p in self.path(word) for i in self._spell(p)], "<u4").tobytes()
+        known = self.ids.get(piece)
+        ids = [self.bytes[b] for b in piece.encode("utf-8", "surrogatepass")] if known is None else [known]
+        return np.array(ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         if len(self.words) > REMEMBERED_WORDS:
-            self.words = {}
-        words, known = WORD.findall(self.normalise(text)), self.words
-        for word in set(words).difference(known):
-            known[word] = self._encode_word(word)
-        return b"".join([known[word] for word in words])
+            self.words.clear()
+        return b"".join(map(self.words.__getitem__, WORD.findall(self.normalise(text))))
 
     def decode(self, ids: bytes) -> str:
         """The text behind ids: the same machine read from its output side."""
-        out = b"".join([bytes([self.values[i]]) if i in self.values else self.names[i].encode()
-                        for i in np.frombuffer(ids, "<u4").tolist()])
+        out = b"".join(map(self.texts.__getitem__, np.frombuffer(ids, "<u4").tolist()))
         return out.decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
 
