@@ -9,18 +9,21 @@ partition, so landing a file twice never duplicates its rows.
 from __future__ import annotations
 
 import warnings
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinicflow import schemas as S
-from clinicflow.operators import landing
+from clinicflow.operators import history, landing
 from clinicflow.session import dataset_root
-from clinicflow.sources.publish import publish_by_period
+from clinicflow.sources.publish import publish_by_period, published_schema, read_published
 from clinicflow.sources.tables import read_table
 
 INGEST_COLUMNS = ["batch_id", "line_no", "file_name", "landed_at"] + S.BOOKING_COLUMNS
 QUARANTINE_COLUMNS = ["batch_id", "line_no", "file_name", "landed_at", "field_count", "line"]
+HISTORY_COLUMNS = ["source", "batch_id", "line_no", "file_name"] + S.BOOKING_COLUMNS
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,3 +64,28 @@ def booking_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landed_booking_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The register of landed booking files: one row per batch."""
     return landing.landed_batches(_lines(spark, tables_dir))
+
+
+def booking_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole booking history: the last sound delivery of each archive, and all nightly files.
+
+    Rows are published by source and file, so a file delivered again replaces its earlier rows.
+    Lines with a wrong number of fields, and archive deliveries whose heading has one, are set
+    aside in tables of their own.
+    """
+    archive = read_table(spark, tables_dir, "booking_archive_lines")
+    deliveries = history.archive_deliveries(archive)
+    by_source = history.history_lines(archive, deliveries, _lines(spark, tables_dir))
+
+    def every(part) -> DataFrame:
+        return reduce(DataFrame.unionByName, [
+            part(lines).withColumn("source", F.lit(name)) for name, lines in by_source.items()])
+
+    root, keys = f"{dataset_root(spark, tables_dir)}/landing/history", ["source", "file_name"]
+    rows = every(landing.parsed_bookings)
+    publish_by_period(rows, f"{root}/bookings", keys, covers_all=True)
+    publish_by_period(every(landing.quarantined_lines), f"{root}/quarantine", keys, covers_all=True)
+    publish_by_period(deliveries.where("not sound"), f"{root}/rejected_deliveries", ["file_name"],
+                      covers_all=True)
+    return read_published(spark, f"{root}/bookings", published_schema(rows, keys)).select(
+        *HISTORY_COLUMNS)

@@ -48,3 +48,20 @@ LANDED_BOOKING_BATCHES_SQL = (
     "lower(CASE WHEN starts_with(line, chr(65279)) THEN line[2:] ELSE line END) = "
     f"'{EXPECTED_HEADER.lower()}' END), false) AS header_ok "
     "FROM booking_feed_lines GROUP BY batch_id")
+
+BOOKING_HISTORY_LOAD_SQL = f"""
+WITH deliveries AS (
+  SELECT batch_id, min(file_name) AS file_name, max(landed_at) AS landed_at,
+         bool_or(line_no = 1 AND len({SPLIT}) = {len(S.BOOKING_COLUMNS)}) AS sound
+  FROM booking_archive_lines GROUP BY 1),
+last AS (
+  SELECT batch_id FROM deliveries WHERE sound
+  QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY landed_at DESC, batch_id DESC) = 1),
+lines AS (
+  SELECT DISTINCT 'archive' AS source, batch_id, line_no, file_name, line
+  FROM booking_archive_lines WHERE batch_id IN (FROM last)
+  UNION ALL SELECT 'nightly', batch_id, line_no, file_name, line FROM {DISTINCT_LINES}),
+fielded AS (SELECT *, {SPLIT} AS fields FROM lines WHERE line_no > 1)
+SELECT source, batch_id, line_no, file_name, """ + ", ".join(
+    f"{_unquote(f'fields[{i + 1}]')} AS {c}" for i, c in enumerate(S.BOOKING_COLUMNS)
+) + f" FROM fielded WHERE len(fields) = {len(S.BOOKING_COLUMNS)}"

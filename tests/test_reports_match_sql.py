@@ -10,6 +10,7 @@ import os
 
 import pytest
 
+from clinicflow.jobs import access, access_sql
 from clinicflow.jobs import appointment_sql as asql
 from clinicflow.jobs import appointments as appt
 from clinicflow.jobs import feed_sql as fsql
@@ -85,6 +86,12 @@ REPORTS = {
     "booking_line_quarantine": (ingest.booking_line_quarantine,
                                 isql.BOOKING_LINE_QUARANTINE_SQL),
     "landed_booking_batches": (ingest.landed_booking_batches, isql.LANDED_BOOKING_BATCHES_SQL),
+    "booking_history_load": (ingest.booking_history_load, isql.BOOKING_HISTORY_LOAD_SQL),
+    "slot_capacity_use": (access.slot_capacity_use, access_sql.SLOT_CAPACITY_USE_SQL),
+    "care_delay_after_cancellation": (access.care_delay_after_cancellation,
+        access_sql.CARE_DELAY_AFTER_CANCELLATION_SQL),
+    "preferred_date_waits": (access.preferred_date_waits, access_sql.PREFERRED_DATE_WAITS_SQL),
+    "extract_disagreements": (access.extract_disagreements, access_sql.EXTRACT_DISAGREEMENTS_SQL),
 }
 
 
