@@ -147,3 +147,16 @@ FEED_RUN_GAPS_SQL = (
     "LEFT JOIN feed_specs f USING (feed_id) "
     "WHERE NOT EXISTS (SELECT 1 FROM dated r WHERE r.feed_id = n.feed_id AND r.as_of = n.d "
     "AND r.outcome IN ('ok', 'manual'))")
+
+STALE_EXTRACT_RERUN_SQL = (
+    f"WITH w AS (SELECT *, {_LABEL} AS period_label FROM {RUN_WINDOWS} "
+    "WHERE source_table = 'source_records' AND outcome <> 'failed' "
+    "QUALIFY row_number() OVER (PARTITION BY feed_id, period_label "
+    "ORDER BY started_at DESC, run_id DESC) = 1), "
+    "counted AS (SELECT w.feed_id, w.period_label, w.run_id AS last_run_id, "
+    "count(*) FILTER (WHERE s.recorded_at <= w.started_at) AS published_rows, "
+    "count(s.record_id) AS current_rows FROM w LEFT JOIN source_records s "
+    "ON s.feed_id = w.feed_id AND (w.kind = 'snapshot' OR s.record_date BETWEEN w.w_start AND w.w_end) "
+    "GROUP BY 1, 2, 3) "
+    "SELECT *, current_rows - published_rows AS missing_rows, current_rows > published_rows AS stale "
+    "FROM counted")

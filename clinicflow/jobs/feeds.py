@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clinicflow import schemas as S
 from clinicflow.functions.text import truncate_strings
 from clinicflow.operators import feeds as fd
+from clinicflow.operators import reruns
 from clinicflow.operators.tables import broadcast_if_small
 from clinicflow.plans import extracts as ex
 from clinicflow.session import dataset_root, run_folder
@@ -173,3 +174,26 @@ def record_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_run_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed, the nights with no finished or backfilled run, for planning backfills."""
     return fd.run_gaps(_runs(spark, tables_dir), _feeds(spark, tables_dir))
+
+
+def stale_extract_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find published extracts that miss late records, and publish those again.
+
+    Returns every published label as it stood before; labels that miss nothing stay untouched.
+    """
+    feeds, records = _feeds(spark, tables_dir), _records(spark, tables_dir)
+    last = reruns.last_runs(_runs(spark, tables_dir), feeds)
+    report = reruns.stale_labels(records, last)
+    path = run_folder(spark, "feeds/stale_labels")
+    report.write.parquet(path)
+    report = spark.read.schema(report.schema).parquet(path)
+
+    stale = report.where("stale")
+    again = reruns.records_of_labels(
+        records, last.join(broadcast_if_small(stale), reruns.LABEL, "left_semi"))
+    for row in feeds.join(stale, "feed_id", "left_semi").select("name").collect():
+        feed = fd.feed_by_name(feeds, row["name"])
+        rows = again.where(F.col("feed_id") == feed.feed_id).drop("started_at")
+        publish_by_period(truncate_strings(rows) if feed.truncate else rows,
+                          ex.published_path(dataset_root(spark, tables_dir), feed), ["period_label"])
+    return report

@@ -140,7 +140,7 @@ def resolved_windows(runs: DataFrame, feeds: DataFrame) -> DataFrame:
                     w_end.alias("window_end"), w_add.alias("window_add"))
 
 
-def _run_windows(r: DataFrame) -> DataFrame:
+def run_windows(r: DataFrame) -> DataFrame:
     """Adds window_start, window_end (inclusive) and period_label for every feed kind."""
     start, _, _ = C.day_window("as_of", "start_day", "end_day", "add_day")
     d_start, d_end, _ = C.resolve_window(F.col("kind") == "month", "as_of", "start_day",
@@ -158,7 +158,7 @@ def _run_windows(r: DataFrame) -> DataFrame:
 
 def period_labels(runs: DataFrame, feeds: DataFrame) -> DataFrame:
     """The published name of every run: by range, month, year or the bare feed name."""
-    return _run_windows(runs_with_feeds(runs, feeds)).select("run_id", "feed_id",
+    return run_windows(runs_with_feeds(runs, feeds)).select("run_id", "feed_id",
                                                              "period_label")
 
 
@@ -170,7 +170,7 @@ def feed_run_backfill(runs: DataFrame, feeds: DataFrame, records: DataFrame) ->
     equi-joined to those counts; no run-by-record pairs are formed.  Snapshot runs
     count all rows of their feed.
     """
-    r = _run_windows(runs_with_feeds(runs, feeds).where(F.col("source_table") == "source_records"))
+    r = run_windows(runs_with_feeds(runs, feeds).where(F.col("source_table") == "source_records"))
     daily = records.where(F.col("record_date").isNotNull()).groupBy(
         "feed_id", "record_date").agg(F.count(F.lit(1)).alias("_n"))
     totals = records.groupBy("feed_id").agg(F.count(F.lit(1)).alias("_total"))
