@@ -133,6 +133,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("new"))
     placed = placed.select(F.col("mark").alias("text_mark"), F.col("digest").alias("text_digest"),
                            F.col("new.surrogate").alias("surrogates"))
+    # Written first, so that the join below can split a text with very many copies.
+    placed = scratch.keep(placed, "placed").hint("merge")
     same = (F.xxhash64("text") == F.col("text_mark")) & (F.md5("text") == F.col("text_digest"))
     parts = F.arrays_zip(F.split("text", PATTERN, -1).alias("between"),
                          F.col("surrogates").alias("new"))
