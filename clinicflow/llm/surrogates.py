@@ -16,15 +16,22 @@ from clinicflow.llm.scratch import Scratch
 #: Titles before a personal name, in the corpus languages.
 TITLES = ("Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|Don|Doña|"
           "г-н|г-жа")
-#: Kinds of personal data with their patterns, tried in this order at each place.
+_IP = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
+_CARD = (r"(?<![0-9+])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}"
+         r"|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])")
+_SSN = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
+_LOCAL_PHONE = r"\(?[0-9]{3}\)?[ .-][0-9]{3}[.-][0-9]{4}(?![0-9])"
+#: Kinds of personal data with their patterns, tried in this order at each place.  The digits of
+#: an international phone number stand in groups of any size, and end where another value begins.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "ip": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
-    "card": (r"(?<![0-9+])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}"
-             r"|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])"),
-    "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "phone": (r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}(?:[ .-]?\([0-9]{1,4}\))?(?:[ .-]?[0-9]{2,4}){2,4}"
-              r"|\(?[0-9]{3}\)?[ .-][0-9]{3}[.-][0-9]{4})(?![0-9])"),
+    "ip": _IP,
+    "card": _CARD,
+    "ssn": _SSN,
+    "phone": (r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}(?:[ .-]?\([0-9]{1,4}\))?"
+              r"(?:(?:[ .-]?[0-9]{2,4}){2}|(?:[ .-]?[0-9]){6})"
+              rf"(?:(?:[ .-](?!{_IP}|{_CARD}|{_SSN}|{_LOCAL_PHONE}))?[0-9]){{0,12}}(?![0-9])"
+              rf"|{_LOCAL_PHONE})"),
     "name": (rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{TITLES})\.? (?:\p{{Lu}}\p{{L}}{{1,20}} )?)"
              r"\p{Lu}\p{L}++"),
 }
@@ -119,7 +126,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     collide with other values there.
     """
     scratch = Scratch(docs.sparkSession, "surrogates")
-    cheap = (F.col("text").contains("@") | F.col("text").rlike(r"[0-9]{3}|[0-9]\.[0-9]")
+    cheap = (F.col("text").contains("@") | F.col("text").rlike(r"[0-9]{3}|[0-9]\.[0-9]|\+[0-9]")
              | F.col("text").rlike(PATTERNS["name"]))  # spares most texts the full pattern
     found = docs.where(cheap & F.col("text").rlike(PATTERN)).select(
         F.xxhash64("text").alias("mark"), F.md5("text").alias("digest"),

@@ -221,6 +221,21 @@ def test_surrogates_are_consistent_and_keep_the_format(spark):
     assert sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
 
 
+def test_phone_numbers_in_groups_of_any_size_are_replaced_whole(spark):
+    phones = ["+49 30 12 34 56", "+34 91 23 45 67", "+33 6 12 34 56 78", "+49 30 12 34 56 78",
+              "+61 2 9876 5432", "+49 89 1234-0", "+1 (743) 555-3824"]
+    others = ["10.1.2.3", "4111 1111 1111 1111", "123-45-6789", "743-555-3824"]
+    texts = [f"call {x} now" for x in phones] + [f"{p} {x}" for p in phones for x in others]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = docs.select("doc_id", F.regexp_extract_all(
+        "text", F.lit(surrogates.PATTERN), F.lit(0)).alias("values")).collect()
+    assert [r["values"] for r in sorted(found)] == [[x] for x in phones] + [
+        [p, x] for p in phones for x in others]
+    got = surrogates.replace_personal_data(docs, "key").collect()
+    assert all(r.n_replaced == (1 if r.doc_id < len(phones) else 2) for r in got)
+    assert not any(x in r.text for r in got for x in phones + others)
+
+
 def test_pieces_match_the_library_and_decode_back(docs):
     from sentencepiece import SentencePieceProcessor
 
