@@ -1,9 +1,11 @@
 """Personal data replaced by made-up values of the same kind, script and format.
 
 Each distinct value gets one keyed replacement across the corpus, so texts stay coherent and
-two people stay two people.  Digits become digits, vowels vowels and consonants consonants of
-the same case and script.  Titles and the last letters of names stay, and with them gender.
-Addresses move to a reserved domain and card numbers keep a valid check digit.
+two people stay two people.  A name is known by a title before it, and is then replaced wherever
+the document mentions it; single initials stay.  Digits become digits, vowels vowels and
+consonants consonants of the same case and script.  Titles and the last letters of names stay,
+and with them gender.  Addresses move to a reserved domain and card numbers keep a valid check
+digit.
 """
 
 from __future__ import annotations
@@ -32,20 +34,40 @@ PATTERNS = {
               r"(?:(?:[ .-]?[0-9]{2,4}){2}|(?:[ .-]?[0-9]){6})"
               rf"(?:(?:[ .-](?!{_IP}|{_CARD}|{_SSN}|{_LOCAL_PHONE}))?[0-9]){{0,12}}(?![0-9])"
               rf"|{_LOCAL_PHONE})"),
-    "name": (rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{TITLES})\.? (?:\p{{Lu}}\p{{L}}{{1,20}} )?)"
-             r"\p{Lu}\p{L}++"),
 }
 PATTERN = "|".join(PATTERNS.values())
 
+_START, _END = r"(?<![\p{L}\p{M}])", r"(?![\p{L}\p{M}])"
+_WORD = r"\p{Lu}[\p{L}\p{M}]*+"
+_PARTICLES = r"(?:(?:de(?: l[ao]s?)?|del|d[iau]|v[ao]n(?: de[nr])?|zu|bin|ibn)\h+)?"
+_NAME = rf"{_PARTICLES}(?:\p{{Lu}}\.|{_WORD}(?:[-'’]{_WORD})*+)"
+#: Titles, and the run of capitalised words after them up to the next title: given names,
+#: initials, hyphenated and double names.
+TITLED = (rf"{_START}(?:(?:{TITLES})\.?\h+)+"
+          rf"({_NAME}(?:\h+(?!(?:{TITLES}){_END}){_NAME})*+)")
+
 #: Characters that replace each other.
 _CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
             "áéíóúàèìòùâêîôûäëïöü", "ÁÉÍÓÚÀÈÌÒÙÂÊÎÔÛÄËÏÖÜ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
             "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ"]
 
 
+def _names(text: Column) -> Column:
+    """The words of the names that follow a title in a text, joined as alternatives."""
+    runs = F.array_join(F.regexp_extract_all(text, F.lit(TITLED), F.lit(1)), " ")
+    words = F.regexp_extract_all(runs, F.lit(rf"{_START}\p{{Lu}}[\p{{L}}\p{{M}}]++"), F.lit(0))
+    return F.array_join(F.array_distinct(words), "|")
+
+
+def _pattern(names: Column) -> Column:
+    """The pattern of all personal data in a text with these names."""
+    return F.when(names == "", PATTERN).otherwise(
+        F.concat(F.lit(f"{PATTERN}|{_START}(?:"), names, F.lit(f"){_END}")))
+
+
 def _kind(value: str) -> Column:
     kind = F.lit("name")
-    for name, pattern in reversed(list(PATTERNS.items())[:-1]):
+    for name, pattern in reversed(PATTERNS.items()):
         kind = F.when(F.col(value).rlike(f"^(?:{pattern})$"), name).otherwise(kind)
     return kind
 
@@ -127,23 +149,25 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "surrogates")
     cheap = (F.col("text").contains("@") | F.col("text").rlike(r"[0-9]{3}|[0-9]\.[0-9]|\+[0-9]")
-             | F.col("text").rlike(PATTERNS["name"]))  # spares most texts the full pattern
-    found = docs.where(cheap & F.col("text").rlike(PATTERN)).select(
-        F.xxhash64("text").alias("mark"), F.md5("text").alias("digest"),
-        F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)).alias("values"))
-    found = scratch.keep(found, "found")
+             | F.col("text").rlike(TITLED))  # spares most texts the full pattern
+    found = docs.where(cheap).select("text", _names(F.col("text")).alias("names")).select(
+        F.xxhash64("text").alias("mark"), F.md5("text").alias("digest"), "names",
+        F.regexp_extract_all("text", _pattern(F.col("names")), F.lit(0)).alias("values"))
+    found = scratch.keep(found, "found").where(F.size("values") > 0)
     table = surrogate_table(found.select(F.explode("values").alias("value")), key, scratch)
 
     texts = found.dropDuplicates(["mark", "digest"])
-    mentions = texts.select("mark", "digest", F.posexplode("values").alias("place", "value"))
-    placed = mentions.join(table, "value").groupBy("mark", "digest").agg(
+    mentions = texts.select("mark", "digest", "names",
+                            F.posexplode("values").alias("place", "value"))
+    placed = mentions.join(table, "value").groupBy("mark", "digest", "names").agg(
         F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("new"))
     placed = placed.select(F.col("mark").alias("text_mark"), F.col("digest").alias("text_digest"),
+                           F.col("names").alias("text_names"),
                            F.col("new.surrogate").alias("surrogates"))
     # Written first, so that the join below can split a text with very many copies.
     placed = scratch.keep(placed, "placed").hint("merge")
     same = (F.xxhash64("text") == F.col("text_mark")) & (F.md5("text") == F.col("text_digest"))
-    parts = F.arrays_zip(F.split("text", PATTERN, -1).alias("between"),
+    parts = F.arrays_zip(F.split("text", _pattern(F.col("text_names")), -1).alias("between"),
                          F.col("surrogates").alias("new"))
     new = F.array_join(F.transform(parts, lambda p: F.concat(
         p["between"], F.coalesce(p["new"], F.lit("")))), "")

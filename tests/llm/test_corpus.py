@@ -236,6 +236,22 @@ def test_phone_numbers_in_groups_of_any_size_are_replaced_whole(spark):
     assert not any(x in r.text for r in got for x in phones + others)
 
 
+def test_whole_names_are_replaced_wherever_the_document_mentions_them(spark):
+    texts = {"Mr John Fitzgerald Kennedy spoke": "John Fitzgerald Kennedy",
+             "Dr Anne-Marie Smith left. Marie is out": "Anne Marie Smith Marie",
+             "Smith met Mrs Anna Smith, then Smith said: Smithson": "Smith Anna Smith Smith",
+             "Herr Prof. Dr. Jürgen von Weber, J. Weber": "Jürgen Weber Weber",
+             "Ms J. O'Brien's car": "Brien", "Mr Smith Mrs Weber": "Smith Weber", "Smith and Kennedy without a title": ""}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "key").collect()}
+    new = {}
+    for i, (text, names) in enumerate(texts.items()):
+        old, now = (re.findall(r"\w+|\W+", x) for x in (text, got[i].text))
+        changed = [(a, b) for a, b in zip(old, now, strict=True) if a != b]
+        assert " ".join(a for a, _ in changed) == names and got[i].n_replaced == len(changed)
+        assert all(new.setdefault(a, b) == b for a, b in changed)
+
+
 def test_pieces_match_the_library_and_decode_back(docs):
     from sentencepiece import SentencePieceProcessor
 
