@@ -3,9 +3,10 @@
 Documents with equal shingle sets count as one.  The others are searched with trees of
 shared minwise tokens: a node holds the documents that agree on the tokens along its path,
 a node with few documents is compared exhaustively on short signatures, and a larger one
-branches again on further tokens.  The first level alone draws ten tokens, so a pair of
-similarity 0.75 is missed about once in a million pairs.  Documents that look alike form
-loose clusters, and within each cluster the full shingle sets decide.
+branches again on further tokens.  Each of the ten trees chooses its own tokens at every level,
+so a pair of similarity 0.75 shares no node in at most two of a million cases, however large
+its nodes are.  Documents that look alike form loose clusters, and within each cluster the full
+shingle sets decide.
 """
 
 from __future__ import annotations
@@ -150,12 +151,15 @@ def _in_parts(members: DataFrame, parts: str) -> DataFrame:
 
 def _small_nodes(tokens: DataFrame, scratch: Scratch) -> DataFrame:
     """Branch until nodes are small: ``(node, part, id)`` of every node to compare."""
-    def branch(members: DataFrame, level: int, first: int, n: int) -> DataFrame:
-        picks = F.posexplode(F.slice("signature", first + 1, n)).alias("token", "value")
-        below = members.select("id", "node", "signature", picks)
-        return below.select(F.xxhash64("node", F.lit(level), "token", "value").alias("node"), "id")
-
-    nodes = branch(tokens.withColumn("node", F.lit(0).cast("long")), 0, 0, ROOTS)
+    def branch(members: DataFrame, level: int, picks: str) -> DataFrame:
+        below = members.select("id", "node", "tree", F.explode(F.expr(picks)).alias("token"),
+                               "signature")
+        tree = "tree" if level else "token"
+        return below.select(F.xxhash64("node", F.lit(level), "token", F.get(
+            "signature", F.col("token"))).alias("node"), F.col(tree).alias("tree"), "id")
+
+    whole = tokens.withColumns({"node": F.lit(0).cast("long"), "tree": F.lit(0)})
+    nodes = branch(whole, 0, f"sequence(0, {ROOTS - 1})")
     found = []
     for level in range(1, LEVELS + 1):
         nodes = scratch.keep(nodes, f"nodes-{level}")
@@ -165,8 +169,11 @@ def _small_nodes(tokens: DataFrame, scratch: Scratch) -> DataFrame:
         found.append(small)
         if level == LEVELS or sizes.where(F.col("n") > NODE_DOCUMENTS).isEmpty():
             break
-        large = sized.where(F.col("n") > NODE_DOCUMENTS).select("node", "id")
-        nodes = branch(large.join(tokens, "id"), level, ROOTS + BRANCHES * level, BRANCHES)
+        large = sized.where(F.col("n") > NODE_DOCUMENTS).select("node", "tree", "id")
+        # No token repeats along a path, and these steps leave trees few tokens in common.
+        picks = (f"transform(sequence(0, {BRANCHES - 1}), i -> {ROOTS} + "
+                 f"(3 * tree + 17 * {level - 1} + 7 * i) % {SIGNATURE - ROOTS})")
+        nodes = branch(large.join(tokens, "id"), level, picks)
     every = reduce(DataFrame.union, found)
     parts = f"(1 + (n - 1) div {NODE_DOCUMENTS})"
     return _in_parts(every, parts).select("node", "part", "id")

@@ -144,6 +144,21 @@ def test_near_copies_match_brute_force(docs, nothing, monkeypatch):
                 assert (r.n_shingles, r.component_id) == (len(sets[r.doc_id]), group[r.doc_id])
 
 
+def test_near_copies_meet_even_if_all_their_nodes_are_large(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "NODE_DOCUMENTS", 5)
+    rows = []  # pairs that differ in four tokens and share the others with all documents
+    for first in range(2, near_copies.SIGNATURE - 3, 4):
+        for own in (2 * first, 2 * first + 1):
+            rows.append((own, [f"{own}" if first <= i < first + 4 else "common"
+                               for i in range(near_copies.SIGNATURE)]))
+    tokens = spark.createDataFrame(rows, "id long, signature array<string>")
+    nodes = near_copies._small_nodes(tokens, Scratch(spark, "test"))
+    one = nodes.where("id % 2 = 0")
+    other = nodes.where("id % 2 = 1").select("node", "part", (F.col("id") - 1).alias("id"))
+    met = one.join(other, ["node", "part", "id"]).select("id").distinct().collect()
+    assert {r.id for r in met} == {own for own, _ in rows if own % 2 == 0}
+
+
 def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nearest, "QUERIES", 4)
     monkeypatch.setattr(nearest, "VECTORS", 50)
