@@ -2,7 +2,8 @@
 
 Patterns find assigned passwords and tokens, access keys, long hexadecimal strings and keys
 with a service's prefix.  Across the corpus, each value's distinct owners and repositories are
-counted: an example from a manual turns up with many, a credential in use with few.
+counted: an example from a manual turns up with many owners, a credential in use with few.  What
+a single owner uses is in use, however often it is repeated.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ PATTERNS = {
 ALWAYS = ("assign", "access", "hex")
 #: Shortest assigned value.
 ASSIGNED_CHARS = 6
-#: Distinct owners, or repositories, from which a value is a copied example.
+#: Distinct owners, or repositories of more than one owner, from which a value is a copied example.
 EXAMPLE_OWNERS, EXAMPLE_REPOSITORIES = 3, 50
 MASK = "[secret]"
 
@@ -82,7 +83,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     owners = uses.distinct().groupBy("value", "owner").agg(F.count("*").alias("n")).groupBy(
         "value").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"))
     live = spans.select("row", "span", F.col("span.value").alias("value")).join(
-        owners.where((F.col("owners") < EXAMPLE_OWNERS)
+        owners.where((F.col("owners") == 1) | (F.col("owners") < EXAMPLE_OWNERS)
                      & (F.col("repositories") < EXAMPLE_REPOSITORIES)), "value").groupBy("row").agg(
         F.array_sort(F.collect_list("span")).alias("live"))
     with_any = rows.where(F.size("found") > 0).join(live, "row", "left")

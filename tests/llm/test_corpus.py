@@ -221,6 +221,17 @@ def test_secrets_are_found_and_only_live_ones_masked(spark):
         copied, copied, copied, "é😀 [secret]' end", "x [secret] [secret]", "secret=abc", None]
 
 
+def test_a_secret_of_one_source_is_live_however_often_it_is_repeated(spark):
+    keys = ["ghp_" + x * 20 for x in "ab"]  # made up; the second one has two sources
+    docs = spark.createDataFrame(
+        [(i, f"page {i} {keys[i % 2]}", f"s{i % 4 // 3}") for i in range(120)],
+        "doc_id long, text string, source string")
+    rows = secrets.span_report(secrets.find_secrets(docs)).collect()
+    assert all(r.spans.startswith("service:") == (r.doc_id % 2 == 0) for r in rows)
+    masked = secrets.mask_live_secrets(docs).collect()
+    assert all((keys[r.doc_id % 2] in r.text) == (r.doc_id % 2 == 1) for r in masked)
+
+
 def test_surrogates_are_consistent_and_keep_the_format(spark):
     texts = ["Mr. John Smith, a.b@mail.org, +1 (743) 555-3824", "Mrs. Smith 4111 1111 1111 1111 10.1.2.3",
              "a.b@mail.org and 123-45-6789", "plain 12 text", "", None]
