@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.sources.workbooks import ship_package
 
-#: Characters of sample per language, taken from whole documents of at most this many.
+#: Characters of sample per language, and at most from one document.
 SAMPLE_CHARS, SAMPLE_DOCUMENT_CHARS = 60_000, 6_000
 #: Sample documents considered per language.
 SAMPLE_DOCUMENTS = 400
@@ -160,21 +160,26 @@ class LanguageModel:
 def sample_languages(labelled: DataFrame) -> dict[str, str]:
     """A bounded sample of ``labelled(text, lang)`` per language, as one text each.
 
-    Documents are taken in the order of a hash of their text, so copies count once.
+    Documents are taken in the order of a hash of their text, and copies count once.  Where a
+    language has too few short documents, the middle parts of longer ones follow.
     """
-    size = F.length("text")
-    rows = labelled.where((size > 0) & (size <= SAMPLE_DOCUMENT_CHARS)).where("lang is not null")
-    first = F.row_number().over(Window.partitionBy("lang").orderBy("mark"))
-    marked = rows.select("lang", F.xxhash64("text").alias("mark"), size.alias("size"))
+    size, most = F.length("text"), SAMPLE_DOCUMENT_CHARS
+    part = F.when(size <= most, F.col("text")).otherwise(
+        F.substring("text", ((size - most) / 2).cast("int") + 1, F.lit(most)))
+    rows = labelled.where((size > 0) & F.col("lang").isNotNull()).select(
+        "lang", F.xxhash64("text").alias("mark"), (size > most).alias("long"),
+        F.least(size, F.lit(most)).alias("size"), part.alias("text"))
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("long", "mark"))
+    marked = rows.select("lang", "mark", "long", "size").distinct()
     picks = marked.withColumn("place", first).where(F.col("place") <= SAMPLE_DOCUMENTS).collect()
     marks, taken = set(), {}
-    for row in sorted(picks, key=lambda r: (r["lang"], r["mark"])):
-        if taken.get(row["lang"], 0) < SAMPLE_CHARS and (row["lang"], row["mark"]) not in marks:
+    for row in sorted(picks, key=lambda r: (r["lang"], r["place"])):
+        if taken.get(row["lang"], 0) < SAMPLE_CHARS:
             marks.add((row["lang"], row["mark"]))
             taken[row["lang"]] = taken.get(row["lang"], 0) + row["size"]
-    wanted = F.xxhash64("text").isin([mark for _, mark in marks])
-    texts = {(r["lang"], r["text"]) for r in rows.where(wanted).select("lang", "text")
-             .distinct().collect()}
+    wanted = F.col("mark").isin([mark for _, mark in marks])
+    texts = {(r["lang"], r["text"]) for r in rows.where(wanted).select("lang", "mark", "text")
+             .distinct().collect() if (r["lang"], r["mark"]) in marks}
     samples: dict[str, list[str]] = {}
     for lang, text in sorted(texts):
         samples.setdefault(lang, []).append(text)

@@ -207,6 +207,14 @@ def test_languages_of_held_out_texts(spark, docs, nothing):
     assert {r.lang_pred for r in unlabelled.collect()} == {"und"}
 
 
+def test_languages_are_sampled_from_long_documents_and_distinct_texts(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_DOCUMENTS", 5)
+    rows = [(_text(i, 20), "copied") for i in range(20)] * 10 + [(_text(99, 9000), "long")]
+    samples = language.sample_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(set(samples["copied"].split("\n"))) == 5
+    assert len(samples["long"]) == language.SAMPLE_DOCUMENT_CHARS
+
+
 def test_secrets_are_found_and_only_live_ones_masked(spark):
     copied = "token = 'example123'"
     texts = [("a", copied), ("b", copied), ("c", copied), ("a", "é😀 Password: 'hunter22' end"),
