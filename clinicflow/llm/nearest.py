@@ -117,16 +117,19 @@ def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 5,
 
     Components count as ``floor(scale * x)``.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``; ties go to the smaller id, and a query's own id is no answer.  Rows without an id,
-    and vectors that are null or hold a null or non-finite component, take no part.  A shorter
-    vector counts as filled up with zeros.  Scores are exact up to 2 to the power 53.
+    and vectors that are null or hold a null or non-finite component, take no part.  Rows that
+    repeat an id are one vector, the smallest of theirs.  A shorter vector counts as filled up with
+    zeros.  Scores are exact up to 2 to the power 53.
     """
     spark = vectors.sparkSession
     scratch = Scratch(spark, "nearest")
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
     rows = vectors.where("vec_id is not null").where(finite).select(
-        F.col("vec_id").cast("long").alias("vec_id"), whole.alias("vector"),
-        is_query.alias("asks"))
+        F.col("vec_id").cast("long").alias("vec_id"), "embedding", is_query.alias("asks"))
+    rows = rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"),
+                                      F.max("asks").alias("asks"))
+    rows = scratch.keep(rows.select("vec_id", whole.alias("vector"), "asks"), "rows")
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     total = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(square)).first()
     picked = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).select("vector").collect()

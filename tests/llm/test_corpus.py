@@ -177,6 +177,15 @@ def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     assert nearest.nearest_by_inner_product(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_rows_are_one_vector_in_the_search(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(8)]
+    table = spark.createDataFrame(rows + rows[:1] * 9 + rows[6:] * 3,
+                                  "vec_id long, embedding array<double>")
+    got = nearest.nearest_by_inner_product(table, F.col("vec_id").isin(0, 7), k=3, scale=1)
+    assert sorted(map(tuple, got.collect())) == [
+        (0, 1, 1, 1), (0, 2, 2, 1), (0, 3, 3, 1), (7, 1, 6, 43), (7, 2, 5, 36), (7, 3, 4, 29)]
+
+
 def test_urls_follow_the_longest_rule_then_the_list(spark):
     rules = [url_filter.Rule("allow", "com", "/"), url_filter.Rule("block", "a.com", "/en/")]
     urls = {"http://X.A.com/en/1": ("a.com/en/", "block"), "http://a.com/fr": ("com/", "allow"),
