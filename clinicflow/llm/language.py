@@ -2,7 +2,8 @@
 
 A suffix automaton holds every substring of a language's sample.  A text is read from left
 to right in the longest phrases that the sample contains; the language that needs the fewest,
-allowing for the size of its sample, is the text's own.  No features or thresholds are fitted.
+allowing for the size of its sample, is the text's own.  A text in none of the languages falls
+into much shorter phrases than labelled documents outside the samples do.
 """
 
 from __future__ import annotations
@@ -24,8 +25,13 @@ SAMPLE_CHARS, SAMPLE_DOCUMENT_CHARS = 60_000, 6_000
 #: Sample documents considered per language.
 SAMPLE_DOCUMENTS = 400
 UNDETERMINED = "und"
-#: Mean phrase length in characters below which a text is in no known language.
-LEAST_PHRASE = 1.5
+#: Mean phrase length below which a text is in no known language: this share of the median of
+#: labelled documents outside the sample, and at least so many characters.
+PHRASE_SHARE, LEAST_PHRASE = 0.5, 1.5
+#: Labelled documents per language that are measured for it.
+MEASURED_DOCUMENTS = 40
+#: Phrases by which a text may exceed that, so that a few rare words do not decide a short one.
+SPARE_PHRASES = 2
 
 #: Characters of a text parsed as one strip; strips are parsed side by side.
 STRIP = 256
@@ -123,14 +129,20 @@ class Parser:
 
 
 class LanguageModel:
-    def __init__(self, samples: dict[str, str]):
+    def __init__(self, samples: dict[str, str], others: dict[str, list[str]]):
         self.languages = sorted(samples)
         self.alphabet = Alphabet([samples[x] for x in self.languages])
         self.parsers = [Parser(self.alphabet.encode(samples[x]), self.alphabet.size)
                         for x in self.languages]
+        self.least = dict.fromkeys(self.languages, LEAST_PHRASE)
+        for lang, texts in others.items():
+            lengths = [length for _, _, length, _ in self.predict(texts) if length]
+            if lengths:
+                self.least[lang] = max(LEAST_PHRASE, PHRASE_SHARE * float(np.median(lengths)))
 
-    def predict(self, texts: list[str | None]) -> list[tuple[str, float, float]]:
-        """(language, lead over the runner-up from 0 to 1, mean phrase length) of each text.
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float, float, bool]]:
+        """(language, lead over the runner-up from 0 to 1, mean phrase length, whether the text is
+        in that language at all) of each text.
 
         A text without letters, or null, is undetermined, with 0 for both numbers.
         """
@@ -149,16 +161,19 @@ class LanguageModel:
         out = []
         for own, cost, count, any_letter in zip(codes, costs, phrases, worded):
             if not any_letter:
-                out.append((UNDETERMINED, 0.0, 0.0))
+                out.append((UNDETERMINED, 0.0, 0.0, False))
                 continue
             order = np.argsort(cost, kind="stable")
             lead = 1 - cost[order[0]] / cost[order[1]] if len(order) > 1 else 1.0
-            out.append((self.languages[order[0]], float(lead), len(own) / count[order[0]]))
+            lang, n = self.languages[order[0]], count[order[0]]
+            known = (n - SPARE_PHRASES) * self.least[lang] <= len(own)
+            out.append((lang, float(lead), len(own) / n, bool(known)))
         return out
 
 
-def sample_languages(labelled: DataFrame) -> dict[str, str]:
-    """A bounded sample of ``labelled(text, lang)`` per language, as one text each.
+def sample_languages(labelled: DataFrame) -> tuple[dict[str, str], dict[str, list[str]]]:
+    """A bounded sample of ``labelled(text, lang)`` per language, as one text each, and some
+    documents outside the sample, if there are any.
 
     Documents are taken in the order of a hash of their text, and copies count once.  Where a
     language has too few short documents, the middle parts of longer ones follow.
@@ -172,32 +187,40 @@ def sample_languages(labelled: DataFrame) -> dict[str, str]:
     first = F.row_number().over(Window.partitionBy("lang").orderBy("long", "mark"))
     marked = rows.select("lang", "mark", "long", "size").distinct()
     picks = marked.withColumn("place", first).where(F.col("place") <= SAMPLE_DOCUMENTS).collect()
-    marks, taken = set(), {}
+    marks, taken, outside = set(), {}, {}
     for row in sorted(picks, key=lambda r: (r["lang"], r["place"])):
         if taken.get(row["lang"], 0) < SAMPLE_CHARS:
             marks.add((row["lang"], row["mark"]))
             taken[row["lang"]] = taken.get(row["lang"], 0) + row["size"]
-    wanted = F.col("mark").isin([mark for _, mark in marks])
-    texts = {(r["lang"], r["text"]) for r in rows.where(wanted).select("lang", "mark", "text")
-             .distinct().collect() if (r["lang"], r["mark"]) in marks}
+        elif len(outside.setdefault(row["lang"], set())) < MEASURED_DOCUMENTS:
+            outside[row["lang"]].add(row["mark"])
+    wanted = F.col("mark").isin([mark for _, mark in marks] + [
+        mark for own in outside.values() for mark in own])
+    texts = {(r["lang"], r["text"], r["mark"])
+             for r in rows.where(wanted).select("lang", "mark", "text").distinct().collect()}
     samples: dict[str, list[str]] = {}
-    for lang, text in sorted(texts):
-        samples.setdefault(lang, []).append(text)
-    return {lang: "\n".join(own) for lang, own in samples.items()}
+    others: dict[str, list[str]] = {}
+    for lang, text, mark in sorted(texts):
+        if (lang, mark) in marks:
+            samples.setdefault(lang, []).append(text)
+        elif mark in outside.get(lang, ()):
+            others.setdefault(lang, []).append(text)
+    return {lang: "\n".join(own) for lang, own in samples.items()}, others
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, keep: list[str]) -> DataFrame:
     """The columns ``keep`` of every row of ``docs`` with its language.
 
-    Adds ``lang_pred``, ``score`` and ``phrase_length``, in place of columns of these names.  Only
+    Adds ``lang_pred``, ``score``, ``phrase_length`` and ``lang_known`` (the text is in a labelled
+    language, not just nearest to it), in place of columns of these names.  Only
     ``text`` decides.  ``lang_pred`` is a language of ``labelled(text, lang)``, or ``und`` for a text
     that is null or has no letter, or if nothing is labelled.  Repeated rows get equal results.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    samples = sample_languages(labelled)
-    model = spark.sparkContext.broadcast(LanguageModel(samples) if samples else None)
-    added = ["lang_pred", "score", "phrase_length"]
+    samples, others = sample_languages(labelled)
+    model = spark.sparkContext.broadcast(LanguageModel(samples, others) if samples else None)
+    added = ["lang_pred", "score", "phrase_length", "lang_known"]
     keep = [c for c in keep if c not in added]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,11 +229,11 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, keep: list[str]) ->
                 part = batch.slice(at, 512)
                 texts = part.column(0).to_pylist()
                 found = (model.value.predict(texts) if model.value
-                         else [(UNDETERMINED, 0.0, 0.0)] * len(texts))
+                         else [(UNDETERMINED, 0.0, 0.0, False)] * len(texts))
                 yield pa.record_batch([*part.columns[1:], *map(pa.array, zip(*found))],
                                       names=keep + added)
 
     schema = docs.select(*keep).schema
-    for name, kind in zip(added, ("string", "double", "double")):
+    for name, kind in zip(added, ("string", "double", "double", "boolean")):
         schema = schema.add(name, kind)
     return docs.select(F.col("text").alias("read"), *keep).mapInArrow(predict, schema)

@@ -22,8 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     A missing ``lang`` is filled with the language found.
     """
     found = language.identify_languages(docs, docs.select("text", "lang"), docs.columns)
-    known = found.where((F.col("lang_pred") != language.UNDETERMINED)
-                        & (F.col("phrase_length") >= language.LEAST_PHRASE))
+    known = found.where("lang_known")
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

@@ -219,11 +219,27 @@ def test_languages_of_held_out_texts(spark, docs, nothing):
 def test_languages_are_sampled_from_long_documents_and_distinct_texts(spark, monkeypatch):
     monkeypatch.setattr(language, "SAMPLE_DOCUMENTS", 5)
     rows = [(_text(i, 20), "copied") for i in range(20)] * 10 + [(_text(99, 9000), "long")]
-    samples = language.sample_languages(spark.createDataFrame(rows, "text string, lang string"))
+    samples, _ = language.sample_languages(spark.createDataFrame(rows, "text string, lang string"))
     assert len(set(samples["copied"].split("\n"))) == 5
     assert len(samples["long"]) == language.SAMPLE_DOCUMENT_CHARS
 
 
+def test_texts_in_an_unlabelled_language_go(spark, data_dir):
+    import corpus_pipeline
+
+    given = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select(
+        "doc_id", "text", "lang")
+    foreign = ["Huomenna lähdemme aikaisin järven rannalle, koska sää on kaunis.",
+               "Jutro rano pojedziemy nad jezioro, bo pogoda jest piękna, a dzieci chcą się kąpać."]
+    short = ["Thanks", "Merci"]
+    added = spark.createDataFrame([(-1 - i, x, None) for i, x in enumerate(foreign + short)],
+                                  given.schema)
+    kept = corpus_pipeline.keep_known_languages(spark, given.union(added), "")
+    ids = [r.doc_id for r in kept.select("doc_id").collect()]
+    assert {i for i in ids if i < 0} == {-3, -4}
+    assert len(ids) - 2 >= 0.99 * given.count()
+
+
 def test_secrets_are_found_and_only_live_ones_masked(spark):
     copied = "token = 'example123'"
     texts = [("a", copied), ("b", copied), ("c", copied), ("a", "é😀 Password: 'hunter22' end"),
