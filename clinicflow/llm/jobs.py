@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.llm import (fingerprints, language, near_copies, nearest, packing, pieces,
-                            secrets, surrogates, token_files, url_filter)
+from clinicflow.llm import (fingerprints, language, near_copies, nearest, packing, pieces, ranking,
+                            repeats, secrets, surrogates, token_files, url_filter, vector_codes)
 from clinicflow.llm.scratch import Scratch
 from clinicflow.llm.tokens import read_tokenizer
 from clinicflow.llm.url_filter import Rule
@@ -106,3 +107,25 @@ def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
         docs, pieces.read_pieces(tokenizer_file("piece_bpe_32k.model")), ["doc_id", "text"])
     return coded.select("doc_id", "n_pieces", F.crc32("ids").alias("ids_crc32"),
                         (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("restored"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents of the corpus that answer each benchmark item best."""
+    path = Scratch(spark, "ranked-documents").path("index")
+    ranking.write_index(read_table(spark, tables_dir, "documents"), path)
+    index = spark.read.schema(ranking.INDEX_SCHEMA).parquet(path)
+    return ranking.search(index, read_table(spark, tables_dir, "benchmark"), k=50)
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as eight one-byte codes, with a checksum of the codebooks they refer to."""
+    codes, books = vector_codes.compress_vectors(read_table(spark, tables_dir, "embeddings"))
+    listed = ",".join(map(str, books.ravel().tolist()))
+    return codes.select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(
+        hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus without passages that earlier documents hold, as word counts and checksums."""
+    kept = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
