@@ -1,18 +1,19 @@
 """Removal of passages that an earlier document already holds, word for word.
 
 Every run of 13 words is a window, and a window's words go if the same window starts in a document
-with a smaller id.  Neighbouring windows whose smallest five-word hash is the same travel
-together as one packed string to the bucket of that hash.  Equal windows thus meet in one
-bucket, where sorting brings them side by side, and only their texts decide.
+with a smaller id.  Neighbouring windows whose smallest four-word hash is the same travel
+together as one packed string to the bucket of that hash, many buckets to a shelf.  Equal windows
+thus meet on one shelf, where sorting brings them side by side, and only their texts decide.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +21,13 @@ from clinicflow.llm.scratch import Scratch
 from clinicflow.llm.shingles import mix
 
 #: Words in a window, and in the runs whose smallest hash decides a window's bucket.
-WINDOW, RUN = 13, 5
+WINDOW, RUN = 13, 4
 #: Packed strings above which a bucket is dealt out anew, window by window.
-FULL_BUCKET = 1 << 17
-#: Words whose packed strings are compared before they leave their task.
-CHUNK_WORDS = 1 << 20
+FULL_BUCKET = 1 << 15
+#: Packed strings on a shelf, on average.
+SHELF = 1 << 17
+#: Words whose packed strings are compared and compressed together before they leave their task.
+CHUNK_WORDS = 1 << 21
 
 _SEEDED = np.random.default_rng(4711)
 _BYTE = _SEEDED.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -32,12 +35,17 @@ _BYTE[0x20] = 0
 _PLACE = _SEEDED.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
-#: A packed string, or, without one, words that are already known to go.
-PIECE_SCHEMA = "bucket long, packed binary, doc_id long, mark int, start int, words int"
-_PIECES = pa.schema([("bucket", pa.int64()), ("packed", pa.binary()), ("doc_id", pa.int64()),
-                     ("mark", pa.int32()), ("start", pa.int32()), ("words", pa.int32())])
+#: Packed strings for a shelf, or, without them, words that are already known to go.
+PIECE_SCHEMA = "shelf long, packed binary, bytes int, doc_id long, mark int, start int, words int"
+_PIECES = pa.schema([("shelf", pa.int64()), ("packed", pa.binary()), ("bytes", pa.int32()),
+                     ("doc_id", pa.int64()), ("mark", pa.int32()), ("start", pa.int32()),
+                     ("words", pa.int32())])
 SPAN_SCHEMA = "doc_id long, mark int, start int, words int"
-_SPANS = pa.schema(list(_PIECES)[2:])
+_SPANS = pa.schema(list(_PIECES)[3:])
+
+
+def _zstd() -> pa.Codec:
+    return pa.Codec("zstd", compression_level=6)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -97,56 +105,64 @@ def _packed(words: Words, full: np.ndarray) -> Iterator[tuple[int, int, int]]:
         buckets = np.where(full[place] == buckets, words.runs(WINDOW), buckets)
     first = _first_of_each(buckets)
     sizes = np.diff(np.r_[first, len(buckets)]) + WINDOW - 1
-    return zip(buckets[first].view(np.int64).tolist(), first.tolist(), sizes.tolist())
+    return zip(buckets[first].tolist(), first.tolist(), sizes.tolist())
 
 
-def _full_buckets(texts: DataFrame, limit: int) -> np.ndarray:
-    """Sorted hashes of the buckets that more than ``limit`` packed strings of the corpus share."""
+def _count_strings(texts: DataFrame, limit: int) -> tuple[int, np.ndarray]:
+    """The number of packed strings in the corpus, and the sorted hashes of full buckets.
+
+    A task reports the buckets in which it has at least two strings, so a bucket that is not
+    reported as full holds at most ``limit`` strings and one for each task.
+    """
     def count(batches):
+        found = [np.empty(0, np.uint64)]
         for batch in batches:
-            found = [np.empty(0, np.uint64)]
             for text in batch.column(0):
                 words = words_of(text.as_py())
                 if len(words) >= WINDOW:
                     buckets = _buckets(Words(b" ".join(words)))
                     found.append(buckets[_first_of_each(buckets)])
-            buckets, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.record_batch([pa.array(buckets.view(np.int64)), pa.array(n)], names=["bucket", "n"])
+        buckets, n = np.unique(np.concatenate(found), return_counts=True)
+        several = n > 1
+        yield pa.record_batch([pa.array([None, *buckets[several].view(np.int64).tolist()], pa.int64()),
+                               pa.array(np.r_[n.sum(), n[several]])], names=["bucket", "n"])
 
-    full = (texts.select("text").mapInArrow(count, "bucket long, n long")
-            .groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") > limit))
-    return np.sort(full.select("bucket").toArrow()["bucket"].to_numpy().view(np.uint64))
+    counts = (texts.select("text").mapInArrow(count, "bucket long, n long")
+              .groupBy("bucket").agg(F.sum("n").alias("n"))
+              .where((F.col("n") > limit) | F.col("bucket").isNull()).toArrow())
+    total = sum(n for bucket, n in zip(*counts.to_pydict().values()) if bucket is None)
+    return total, np.sort(counts["bucket"].drop_null().to_numpy().view(np.uint64))
 
 
-def _pack(full):
-    """Cut texts into packed strings.
+def _pack(shelves: int, full):
+    """Cut texts into packed strings, and compress those of a chunk of documents by shelf.
 
-    Of equal strings in one chunk of documents, only those of the first document leave the task;
-    the words of the others are already known to go.
+    Of equal strings in one chunk, only those of the first document leave the task; the words of
+    the others are already known to go.
     """
-    def chunk(docs: list[tuple[int, int, list[bytes]]]) -> Iterator[pa.RecordBatch]:
+    def chunk(docs: list[tuple[int, int, bytes]]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, int] = {}
-        rows = []
-        for doc_id, mark, own in sorted(docs, key=lambda x: x[0]):
-            words = Words(b" ".join(own))
-            gone = [0, 0]
+        strings, rows = [], []
+        for doc_id, mark, joined in sorted(docs, key=itemgetter(0)):
+            words, gone = Words(joined), []
             for bucket, first, size in _packed(words, full.value):
                 packed = words.text(first, size)
                 if known.setdefault(packed, doc_id) == doc_id:
-                    rows.append((bucket, packed, doc_id, mark, first, size))
-                elif first <= gone[1]:
-                    gone[1] = first + size
+                    strings.append((bucket % shelves, packed, doc_id, mark, first, size))
+                elif gone and first <= gone[-1][1]:
+                    gone[-1][1] = first + size
                 else:
-                    if gone[1]:
-                        rows.append((doc_id, None, doc_id, mark, gone[0], gone[1] - gone[0]))
-                    gone = [first, first + size]
-            if gone[1]:
-                rows.append((doc_id, None, doc_id, mark, gone[0], gone[1] - gone[0]))
-            if len(rows) > 10_000:
-                yield _batch(rows, _PIECES)
-                rows = []
-        if rows:
-            yield _batch(rows, _PIECES)
+                    gone.append([first, first + size])
+            rows += [(doc_id % shelves, None, None, doc_id, mark, first, end - first)
+                     for first, end in gone]
+        strings.sort(key=itemgetter(0))
+        for shelf, own in groupby(strings, key=itemgetter(0)):
+            _, packed, *numbers = zip(*own)
+            data = np.array(numbers, np.int64).tobytes() + b" ".join(packed)
+            rows.append((shelf, _zstd().compress(data, asbytes=True), len(data),
+                         None, None, None, len(packed)))
+        for at in range(0, len(rows), 1000):
+            yield _batch(rows[at: at + 1000], _PIECES)
 
     def pack(batches):
         docs, size = [], 0
@@ -154,7 +170,7 @@ def _pack(full):
             for doc_id, mark, text in zip(*batch.columns):
                 words = words_of(text.as_py())
                 if len(words) >= WINDOW:
-                    docs.append((doc_id.as_py(), mark.as_py(), words))
+                    docs.append((doc_id.as_py(), mark.as_py(), b" ".join(words)))
                     size += len(words)
                 if size >= CHUNK_WORDS:
                     yield from chunk(docs)
@@ -168,11 +184,10 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(x, f.type) for x, f in zip(zip(*rows), schema)], schema=schema)
 
 
-def _repeated(packed: list[bytes], doc_ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _repeated(words: Words, doc_ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The words, in all packed strings together, where a window begins that a document with a
     smaller id holds too."""
-    words = Words(b" ".join(packed))
-    owner = np.repeat(np.arange(len(packed)), sizes)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
     windows = np.flatnonzero(np.arange(len(owner)) <= (np.cumsum(sizes) - WINDOW)[owner])
     hashes = words.runs(WINDOW)[windows]
     order = np.argsort(hashes)
@@ -187,38 +202,27 @@ def _repeated(packed: list[bytes], doc_ids: np.ndarray, sizes: np.ndarray) -> np
     return windows[[doc_id > least[text] for text, doc_id in zip(texts, owners)]]
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of words to remove, from packed strings that arrive bucket by bucket."""
-    def spans(table: pa.Table) -> pa.RecordBatch:
-        doc_ids, marks, starts, sizes = (table[x].to_numpy() for x in _SPANS.names)
-        at = _repeated(table["packed"].to_pylist(), doc_ids, sizes)
-        ends = np.cumsum(sizes)
-        owner = np.searchsorted(ends, at, "right")
-        begins = np.r_[True, (np.diff(at) > 1) | (np.diff(owner) > 0)][: len(at)]
-        last = np.r_[begins[1:], True][: len(at)]
-        owner, first, last = owner[begins], at[begins], at[last]
-        place = starts[owner] + first - (ends - sizes)[owner]
-        return pa.record_batch([pa.array(x) for x in (
-            doc_ids[owner], marks[owner], place.astype(np.int32),
-            (last - first + WINDOW).astype(np.int32))], schema=_SPANS)
-
-    waiting = []
-    for batch in batches:
-        known = batch.column("packed").is_null()
-        yield batch.filter(known).select(_SPANS.names)
-        batch = batch.filter(pc.invert(known))
-        if batch.num_rows:
-            buckets = batch.column("bucket").to_numpy()
-            split = int(np.searchsorted(buckets, buckets[-1]))  # the last bucket may go on
-            if split:
-                yield spans(pa.Table.from_batches([*waiting, batch.slice(0, split)]))
-                waiting = []
-            elif waiting and waiting[-1]["bucket"][-1].as_py() != buckets[0]:
-                yield spans(pa.Table.from_batches(waiting))
-                waiting = []
-            waiting.append(batch.slice(split))
-    if waiting:
-        yield spans(pa.Table.from_batches(waiting))
+def _compare(shelf: pa.Table) -> pa.Table:
+    """Spans of words to remove, from everything that came to one shelf."""
+    known = shelf.filter(shelf["packed"].is_null()).select(_SPANS.names)
+    numbers, texts = [], []
+    for row in shelf.filter(shelf["packed"].is_valid()).select(["packed", "bytes", "words"]).to_pylist():
+        data = _zstd().decompress(row["packed"], row["bytes"], asbytes=True)
+        numbers.append(np.frombuffer(data, np.int64, 4 * row["words"]).reshape(4, -1))
+        texts.append(data[32 * row["words"]:])
+    if not texts:
+        return known
+    doc_ids, marks, starts, sizes = np.concatenate(numbers, axis=1)
+    at = _repeated(Words(b" ".join(texts)), doc_ids, sizes)
+    ends = np.cumsum(sizes)
+    owner = np.searchsorted(ends, at, "right")
+    begins = np.r_[True, (np.diff(at) > 1) | (np.diff(owner) > 0)][: len(at)]
+    last = at[np.r_[begins[1:], True][: len(at)]]
+    owner, first = owner[begins], at[begins]
+    found = (doc_ids[owner], marks[owner], starts[owner] + first - (ends - sizes)[owner],
+             last - first + WINDOW)
+    return pa.concat_tables([known, pa.table([pa.array(x, f.type) for x, f in zip(found, _SPANS)],
+                                             schema=_SPANS)])
 
 
 def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,9 +258,9 @@ def remove_repeats(docs: DataFrame, full_bucket: int = FULL_BUCKET) -> DataFrame
     scratch = Scratch(spark, "repeats")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("mark"), "text")
     known = texts.where("doc_id is not null")
-    full = spark.sparkContext.broadcast(_full_buckets(known, full_bucket))
-    pieces = known.mapInArrow(_pack(full), PIECE_SCHEMA)
-    spans = pieces.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_compare, SPAN_SCHEMA)
+    strings, full = _count_strings(known, full_bucket)
+    pack = _pack(1 + strings // SHELF, spark.sparkContext.broadcast(full))
+    spans = known.mapInArrow(pack, PIECE_SCHEMA).groupBy("shelf").applyInArrow(_compare, SPAN_SCHEMA)
     spans = scratch.keep(spans, "spans").groupBy("doc_id", "mark").agg(
         F.collect_set(F.struct("start", "words")).alias("spans"))
     return texts.join(spans, ["doc_id", "mark"], "left").select("doc_id", "text", "spans").mapInArrow(

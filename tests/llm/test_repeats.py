@@ -46,13 +46,12 @@ def docs():
     return docs
 
 
-@pytest.mark.parametrize("full_bucket, chunk, rows", [(1 << 17, 1 << 20, 10_000), (3, 500, 7)])
-def test_kept_words_equal_a_search_of_every_window(spark, monkeypatch, docs, full_bucket, chunk, rows):
+@pytest.mark.parametrize("full_bucket, chunk, shelf", [(1 << 15, 1 << 21, 1 << 17), (3, 500, 70)])
+def test_kept_words_equal_a_search_of_every_window(spark, monkeypatch, docs, full_bucket, chunk, shelf):
     monkeypatch.setattr(repeats, "CHUNK_WORDS", chunk)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+    monkeypatch.setattr(repeats, "SHELF", shelf)
     table = spark.createDataFrame([(*row, "clash", 1) for row in docs], SCHEMA).repartition(4)
     got = repeats.remove_repeats(table, full_bucket).collect()
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in got} == _expected(docs)
     assert len(got) == len(docs)
 
