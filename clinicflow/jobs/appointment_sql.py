@@ -374,3 +374,27 @@ PAYER_WAIT_PERCENTILES_SQL = with_detail(
     "quantile_cont(wait_days::DOUBLE, 0.5) AS median_wait_days, "
     "quantile_cont(wait_days::DOUBLE, 0.9) AS p90_wait_days FROM detail "
     f"WHERE {GRAIN_NOT_NULL} AND visit_type = 'Primer Vez' GROUP BY 1, 2")
+
+# Values that strict parsing of one night's report stops on: dates and durations of bookings, and
+# durations of open slots.
+STRICT_HISTORY_RUN_SQL = f"""
+WITH rows AS (
+    SELECT {dmy('appt_date')} AS day, 1 AS booking, 0 AS slot,
+           (booked_date IS NOT NULL AND {dmy('booked_date')} IS NULL)::INT
+           + (birth_date IS NOT NULL AND {dmy('birth_date')} IS NULL)::INT
+           + (duration IS NOT NULL AND NOT coalesce({duration_ok('duration')}, false))::INT AS bad
+    FROM bookings
+    UNION ALL
+    SELECT {dmy('appt_date')}, 0, free::INT,
+           (free AND duration IS NOT NULL AND NOT coalesce({duration_ok('duration')}, false))::INT
+    FROM (SELECT *, booked_date IS NULL OR {strip('booked_date')} = '' AS free FROM agenda)
+), nights AS (
+    SELECT day, sum(booking) AS bookings_rows, sum(slot) AS open_slots, sum(bad) AS malformed_values
+    FROM rows WHERE day IS NOT NULL GROUP BY day
+), published AS (
+    SELECT Fecha AS day, count(*) AS n FROM ({DAILY_SUMMARY_SQL}) GROUP BY Fecha
+)
+SELECT day + 1 AS as_of, bookings_rows, open_slots, malformed_values,
+       CASE WHEN malformed_values > 0 THEN 'stopped' ELSE 'published' END AS outcome,
+       CASE WHEN malformed_values > 0 THEN 0 ELSE coalesce(n, 0) END AS summary_rows
+FROM nights LEFT JOIN published USING (day)"""

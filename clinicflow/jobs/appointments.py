@@ -18,6 +18,7 @@ from clinicflow.operators import audits
 from clinicflow.operators import summary as summ
 from clinicflow.operators.feeds import feed_by_name
 from clinicflow.plans import appointments as plan
+from clinicflow.plans import strict_history
 from clinicflow.session import dataset_root, run_folder
 from clinicflow.sources.extracts import (read_catalog_workbook, read_delivered_extract,
                                          read_extract_file)
@@ -236,6 +237,12 @@ def nightly_appointment_report(spark: SparkSession, tables_dir: str,
     return run.published.select(*S.SUMMARY_COLUMNS, "period_label")
 
 
+def strict_history_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the report of every day in strict mode; shows which nights malformed values stop."""
+    return strict_history.strict_history_run(spark, *read_appointment_inputs(spark, tables_dir),
+                                             dataset_root(spark, tables_dir))
+
+
 def summary_backfill_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole-history daily summary, published by month and read back."""
     bookings, agenda, catalog = read_appointment_inputs(spark, tables_dir)

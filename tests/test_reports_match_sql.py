@@ -28,6 +28,7 @@ REPORTS = {
     "open_slots_report": (appt.open_slots_report, asql.OPEN_SLOTS_SQL),
     "unmapped_services_report": (appt.unmapped_services_report, asql.UNMAPPED_SERVICES_SQL),
     "visit_type_error_report": (appt.visit_type_error_report, asql.VISIT_TYPE_ERRORS_SQL),
+    "strict_history_run": (appt.strict_history_run, asql.STRICT_HISTORY_RUN_SQL),
     "summary_backfill_by_month": (appt.summary_backfill_by_month,
                                   asql.SUMMARY_BACKFILL_BY_MONTH_SQL),
     "single_payer_summary": (appt.single_payer_summary, asql.SINGLE_PAYER_SUMMARY_SQL),
