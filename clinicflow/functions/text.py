@@ -90,3 +90,9 @@ def truncate_strings(df: DataFrame, limit: int = TRUNCATE_LIMIT,
         if isinstance(f.dataType, T.StringType) else F.col(f.name)
         for f in df.schema.fields
     ])
+
+
+def long_values(df: DataFrame, limit: int = TRUNCATE_LIMIT) -> Column:
+    """How many of a row's text values :func:`truncate_strings` cuts."""
+    text = [F.col(f.name) for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return sum((F.coalesce((F.length(c) > limit).cast("long"), F.lit(0)) for c in text), F.lit(0))

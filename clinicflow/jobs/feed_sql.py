@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from clinicflow import schemas as S
+from clinicflow.jobs.appointment_sql import STRICT_HISTORY_RUN_SQL
 
 RUNS = ("(SELECT r.*, f.* EXCLUDE (feed_id) FROM extract_runs r JOIN feed_specs f "
         "USING (feed_id) WHERE r.as_of IS NOT NULL)")
@@ -160,3 +161,28 @@ STALE_EXTRACT_RERUN_SQL = (
     "GROUP BY 1, 2, 3) "
     "SELECT *, current_rows - published_rows AS missing_rows, current_rows > published_rows AS stale "
     "FROM counted")
+
+
+_LONG_VALUES = " + ".join(
+    f"coalesce((length({c}) > 1000)::INT, 0)"
+    for c in ("site", "service", "document_code", "patient_id", "description", "observations"))
+
+# One night's results: every feed on source_records, and the appointment report of the day before.
+NIGHTLY_SCHEDULE_RUN_SQL = f"""
+WITH night AS (SELECT max(as_of) AS as_of FROM extract_runs),
+feeds AS (SELECT f.*, night.as_of FROM feed_specs f, night WHERE source_table = 'source_records'),
+windows AS (SELECT *, {_ANY_START} AS w_start, {_ANY_END} AS w_end FROM feeds),
+labelled AS (SELECT *, {_LABEL} AS period_label FROM windows)
+SELECT l.as_of, l.feed_id, l.name, l.period_label, l.period_label || '.' || l.file_ext AS file_name,
+       count(s.record_id) AS source_rows,
+       coalesce(sum(CASE WHEN l.truncate THEN {_LONG_VALUES} END), 0) AS cut_values,
+       'published' AS outcome
+FROM labelled l LEFT JOIN source_records s
+  ON s.feed_id = l.feed_id AND (l.kind = 'snapshot' OR s.record_date BETWEEN l.w_start AND l.w_end)
+GROUP BY ALL
+UNION ALL
+SELECT night.as_of, NULL, 'Consulta_pivote', label, label || '.xlsx', coalesce(bookings_rows, 0), 0,
+       coalesce(outcome, 'published')
+FROM (SELECT as_of, 'Consulta_pivote_' || strftime(as_of - 1, '%Y%m%d') || '_'
+             || strftime(as_of - 1, '%Y%m%d') AS label FROM night) night
+LEFT JOIN ({STRICT_HISTORY_RUN_SQL}) judged ON judged.as_of = night.as_of"""

@@ -8,6 +8,7 @@ per tables folder, so runs over different data never share a published table.
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,11 @@ from clinicflow.operators import feeds as fd
 from clinicflow.operators import reruns
 from clinicflow.operators.tables import broadcast_if_small
 from clinicflow.plans import extracts as ex
+from clinicflow.plans import nightly
 from clinicflow.session import dataset_root, run_folder
 from clinicflow.sources.csv_files import read_csv, write_csv
 from clinicflow.sources.publish import publish_by_period, published_schema, read_published
-from clinicflow.sources.tables import read_table
+from clinicflow.sources.tables import read_appointment_inputs, read_table
 from clinicflow.sources.workbooks import read_workbooks, write_workbooks
 
 
@@ -119,7 +121,7 @@ def production_report_run(spark: SparkSession, tables_dir: str,
     feed = fd.feed_by_name(_feeds(spark, tables_dir), "production_by_diagnosis")
     as_of = as_of or latest_run_date(_runs(spark, tables_dir), feed)
     return ex.run_report(spark, feed, {"source_records": _records(spark, tables_dir)},
-                         ex.production_summary, as_of, dataset_root(spark, tables_dir))
+                         ex.REPORTS[feed.name], as_of, dataset_root(spark, tables_dir))
 
 
 def _records_with_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,6 +182,7 @@ def stale_extract_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find published extracts that miss late records, and publish those again.
 
     Returns every published label as it stood before; labels that miss nothing stay untouched.
+    Exchange files are renewed with the published results.
     """
     feeds, records = _feeds(spark, tables_dir), _records(spark, tables_dir)
     last = reruns.last_runs(_runs(spark, tables_dir), feeds)
@@ -191,9 +194,19 @@ def stale_extract_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     stale = report.where("stale")
     again = reruns.records_of_labels(
         records, last.join(broadcast_if_small(stale), reruns.LABEL, "left_semi"))
-    for row in feeds.join(stale, "feed_id", "left_semi").select("name").collect():
-        feed = fd.feed_by_name(feeds, row["name"])
-        rows = again.where(F.col("feed_id") == feed.feed_id).drop("started_at")
-        publish_by_period(truncate_strings(rows) if feed.truncate else rows,
-                          ex.published_path(dataset_root(spark, tables_dir), feed), ["period_label"])
+    labels = defaultdict(list)  # one label for each period of a feed
+    for row in stale.select("feed_id", "period_label").collect():
+        labels[row["feed_id"]].append(row["period_label"])
+    for feed in fd.all_feeds(feeds):
+        if feed.feed_id in labels:
+            ex.run_labels_again(feed, again.where(F.col("feed_id") == feed.feed_id).drop("started_at"),
+                                labels[feed.feed_id], dataset_root(spark, tables_dir))
     return report
+
+
+def nightly_schedule_run(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """The whole night of one date (default: the latest logged run date), ready to be run again."""
+    as_of = as_of or _runs(spark, tables_dir).agg(F.max("as_of")).first()[0]
+    return nightly.nightly_schedule_run(
+        spark, _feeds(spark, tables_dir), _records(spark, tables_dir),
+        *read_appointment_inputs(spark, tables_dir), as_of, dataset_root(spark, tables_dir))

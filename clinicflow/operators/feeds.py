@@ -40,6 +40,12 @@ class Feed:
         return self.kind == "month"
 
 
+def all_feeds(feeds: DataFrame) -> list[Feed]:
+    """Every feed specification in order of id; the table has a row for each nightly extract."""
+    return [Feed(**{k: row[k] for k in Feed.__dataclass_fields__})
+            for row in feeds.orderBy("feed_id").collect()]
+
+
 def feed_by_name(feeds: DataFrame, name: str) -> Feed:
     """The specification of one feed (a single row of the small feeds table)."""
     rows = feeds.where(F.col("name") == name).limit(2).collect()

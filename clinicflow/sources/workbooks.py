@@ -1,20 +1,20 @@
 """Spreadsheet (XLSX) workbooks, read and written on the executors.
 
-Spark has no spreadsheet source, so a small codec on ``zipfile`` and ElementTree
-turns one sheet into Arrow batches and back.  Spark does the distribution:
-
-* reading: ``binaryFile`` lists and loads the files, ``mapInArrow`` decodes each
-  one into rows with its file name and sheet row number;
-* writing: every group (a feed and month, say) is split into parts of at most
-  1,048,575 data rows, the sheet's limit, numbered exactly with per-partition
-  counts, so no group has to fit in one task; each part is then encoded by one
-  ``applyInArrow`` call and written to the shared file system.
+Spark has no spreadsheet source, so this module adds one.  A workbook is a ZIP file with one
+XML document per sheet; both are streamed, so neither side ever holds a file or a sheet in memory:
+
+* reading: the ``workbook`` data source lists the files and gives each task some of them; a task
+  reads rows straight from shared storage, with their file name and sheet row number;
+* writing: every group (a feed and month, say) is split into parts of at most 1,048,575 data
+  rows, the sheet's limit, numbered exactly with per-partition counts, so no group has to
+  fit in one task; rows then arrive sorted by part and are written as they come.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import decimal
+import fnmatch
 import io
 import math
 import os
@@ -22,20 +22,27 @@ import re
 import uuid
 import xml.etree.ElementTree as ET
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import groupby
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from clinicflow.operators.tables import broadcast_if_small
+from clinicflow.schemas import string_schema
 from clinicflow.session import checkpoint_dir
 
 SHEET_ROW_LIMIT = 1_048_576
 DATA_ROW_LIMIT = SHEET_ROW_LIMIT - 1  # the header takes row 1
 EXCEL_EPOCH = dt.datetime(1899, 12, 30)
 MICROS_PER_DAY = 86_400_000_000
+#: Bytes of workbooks that one task reads, and rows that it hands on at once.
+TASK_BYTES, BATCH_ROWS = 1 << 25, 10_000
 
 _MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -155,33 +162,41 @@ def _kind(dtype: pa.DataType) -> str:
     return "number"
 
 
-def encode_workbook(table: pa.Table) -> bytes:
-    """One-sheet workbook with a header row and one row per table row."""
-    names = table.column_names
-    kinds = [_kind(f.type) for f in table.schema]
-    letters = [column_letters(i) for i in range(len(names))]
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED, compresslevel=6) as zf:
-        zf.writestr("[Content_Types].xml", _CONTENT_TYPES)
-        zf.writestr("_rels/.rels", _ROOT_RELS)
-        zf.writestr("xl/workbook.xml", _WORKBOOK)
-        zf.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
-        zf.writestr("xl/styles.xml", _STYLES)
-        with zf.open("xl/worksheets/sheet1.xml", "w", force_zip64=True) as raw:
-            out = io.TextIOWrapper(raw, encoding="utf-8", newline="")
-            out.write('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-                      f'<worksheet xmlns="{_MAIN_NS}"><sheetData>')
-            out.write('<row r="1">' + "".join(
-                _cell(f"{letters[i]}1", n, "string") for i, n in enumerate(names)) + "</row>")
-            columns = [table.column(i).to_pylist() for i in range(len(names))]
-            for r, values in enumerate(zip(*columns), start=2):
-                out.write(f'<row r="{r}">' + "".join(
-                    _cell(f"{letters[i]}{r}", v, kinds[i]) for i, v in enumerate(values))
-                    + "</row>")
-            out.write("</sheetData></worksheet>")
-            out.flush()
-            out.detach()
-    return buf.getvalue()
+class WorkbookWriter:
+    """A one-sheet workbook written to a binary stream as its rows arrive.
+
+    Memory holds one batch of rows, however long the sheet becomes.
+    """
+
+    def __init__(self, out: BinaryIO, schema: pa.Schema):
+        self.kinds = [_kind(f.type) for f in schema]
+        self.letters = [column_letters(i) for i in range(len(schema))]
+        self.rows = 0
+        self._zip = zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED, compresslevel=6)
+        for name, text in (("[Content_Types].xml", _CONTENT_TYPES), ("_rels/.rels", _ROOT_RELS),
+                           ("xl/workbook.xml", _WORKBOOK),
+                           ("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS), ("xl/styles.xml", _STYLES)):
+            self._zip.writestr(name, text)
+        sheet = self._zip.open("xl/worksheets/sheet1.xml", "w", force_zip64=True)
+        self._sheet = io.TextIOWrapper(sheet, encoding="utf-8", newline="")
+        self._sheet.write('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
+                          f'<worksheet xmlns="{_MAIN_NS}"><sheetData><row r="1">')
+        self._sheet.write("".join(_cell(f"{letter}1", name, "string")
+                                  for letter, name in zip(self.letters, schema.names)) + "</row>")
+
+    def write(self, batch: pa.RecordBatch) -> None:
+        """Append rows below those written before."""
+        for values in zip(*(column.to_pylist() for column in batch.columns)):
+            self.rows += 1
+            r = self.rows + 1
+            self._sheet.write(f'<row r="{r}">' + "".join(
+                _cell(f"{letter}{r}", v, kind)
+                for letter, v, kind in zip(self.letters, values, self.kinds)) + "</row>")
+
+    def close(self) -> None:
+        self._sheet.write("</sheetData></worksheet>")
+        self._sheet.close()
+        self._zip.close()
 
 
 def _first_sheet_path(zf: zipfile.ZipFile) -> str:
@@ -199,14 +214,25 @@ def _first_sheet_path(zf: zipfile.ZipFile) -> str:
     return "xl/worksheets/sheet1.xml"
 
 
+def _elements(stream: BinaryIO, tag: str) -> Iterator[ET.Element]:
+    """The elements of one tag as they are read; each is forgotten before the next."""
+    parent = None
+    for event, element in ET.iterparse(stream, events=("start", "end")):
+        if event == "start" and element.tag != tag and parent is None:
+            outermost = element
+        if event == "start" and element.tag == tag and parent is None:
+            parent = outermost
+        if event == "end" and element.tag == tag:
+            yield element
+            parent.clear()
+
+
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
-    try:
-        data = zf.read("xl/sharedStrings.xml")
-    except KeyError:
+    if "xl/sharedStrings.xml" not in zf.namelist():
         return []
-    root = ET.fromstring(data)
-    return [_unescape_text("".join(t.text or "" for t in si.iter(f"{{{_MAIN_NS}}}t")))
-            for si in root.iter(f"{{{_MAIN_NS}}}si")]
+    with zf.open("xl/sharedStrings.xml") as stream:
+        return [_unescape_text("".join(t.text or "" for t in si.iter(f"{{{_MAIN_NS}}}t")))
+                for si in _elements(stream, f"{{{_MAIN_NS}}}si")]
 
 
 def _convert(raw, cell_type: str | None, dtype: T.DataType):
@@ -249,45 +275,46 @@ def _convert(raw, cell_type: str | None, dtype: T.DataType):
     return raw
 
 
-def decode_workbook(data: bytes, schema: T.StructType,
+def _cells(row: ET.Element, strings: list[str]) -> dict[int, tuple[str | None, str | None]]:
+    """Text and cell type of a sheet row's cells by column."""
+    cells, col = {}, -1
+    for c in row.iter(f"{{{_MAIN_NS}}}c"):
+        ref = c.get("r")
+        col = column_index(ref) if ref else col + 1
+        ctype = c.get("t")
+        if ctype == "inlineStr":
+            node = c.find(f"{{{_MAIN_NS}}}is")
+            raw = None if node is None else _unescape_text(
+                "".join(t.text or "" for t in node.iter(f"{{{_MAIN_NS}}}t")))
+        else:
+            v = c.find(f"{{{_MAIN_NS}}}v")
+            raw = v.text if v is not None else None
+            if ctype == "s" and raw is not None:
+                raw = strings[int(raw)]
+            elif ctype == "str" and raw is not None:
+                raw = _unescape_text(raw)
+        cells[col] = (raw, ctype)
+    return cells
+
+
+def decode_workbook(file: BinaryIO, schema: T.StructType,
                     by_position: bool = False) -> Iterator[tuple[int, list]]:
     """(sheet row number, values by schema field) for every data row of the first sheet.
 
     Fields are found by their heading, or by position whatever the headings say; the sheet
-    must then have as many columns as the schema.
+    must then have as many columns as the schema.  Rows are read as they are asked for; only the
+    table of shared strings, if the file has one, is held whole.
     """
-    with zipfile.ZipFile(io.BytesIO(data)) as zf:
+    with zipfile.ZipFile(file) as zf:
         strings = _shared_strings(zf)
         with zf.open(_first_sheet_path(zf)) as sheet:
             positions: list[int] | None = None
-            row_tag, cell_tag = f"{{{_MAIN_NS}}}row", f"{{{_MAIN_NS}}}c"
-            v_tag, is_tag, t_tag = f"{{{_MAIN_NS}}}v", f"{{{_MAIN_NS}}}is", f"{{{_MAIN_NS}}}t"
+            row_tag = f"{{{_MAIN_NS}}}row"
             last_row = 0
-            for _, elem in ET.iterparse(sheet, events=("end",)):
-                if elem.tag != row_tag:
-                    continue
+            for elem in _elements(sheet, row_tag):
                 number = int(elem.get("r") or last_row + 1)
                 last_row = number
-                cells: dict[int, tuple] = {}
-                col = -1
-                for c in elem.iter(cell_tag):
-                    ref = c.get("r")
-                    col = column_index(ref) if ref else col + 1
-                    ctype = c.get("t")
-                    if ctype == "inlineStr":
-                        node = c.find(is_tag)
-                        raw = ("".join(t.text or "" for t in node.iter(t_tag))
-                               if node is not None else None)
-                        raw = _unescape_text(raw) if raw is not None else None
-                    else:
-                        v = c.find(v_tag)
-                        raw = v.text if v is not None else None
-                        if ctype == "s" and raw is not None:
-                            raw = strings[int(raw)]
-                        elif ctype == "str" and raw is not None:
-                            raw = _unescape_text(raw)
-                    cells[col] = (raw, ctype)
-                elem.clear()
+                cells = _cells(elem, strings)
                 if positions is None:
                     header = {str(v[0]): k for k, v in cells.items() if v[0] is not None}
                     lower = {k.lower(): i for k, i in header.items()}
@@ -338,8 +365,108 @@ def ship_package(spark: SparkSession) -> None:
     spark.conf.set(flag, "true")
 
 
+@dataclass
+class WorkbookFiles(InputPartition):
+    """The workbooks that one task reads, one after another."""
+
+    paths: list[str]
+
+
+class WorkbookReader(DataSourceReader):
+    """Reads the first sheet of workbooks under ``path`` as ``schema``."""
+
+    def __init__(self, path: str, schema: T.StructType, by_position: bool):
+        self.path, self.schema, self.by_position = path, schema, by_position
+
+    def partitions(self) -> list[WorkbookFiles]:
+        parts, size = [], TASK_BYTES
+        for path, length in workbook_files(self.path):
+            if size >= TASK_BYTES:
+                parts.append(WorkbookFiles([]))
+                size = 0
+            parts[-1].paths.append(path)
+            size += length
+        return parts or [WorkbookFiles([])]
+
+    def read(self, partition: WorkbookFiles) -> Iterator[pa.RecordBatch]:
+        arrow = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in self.schema])
+        fields = T.StructType(self.schema.fields[2:])
+        rows = ((path, number, *values) for path in partition.paths
+                for number, values in self._decode(path, fields))
+        while batch := [row for _, row in zip(range(BATCH_ROWS), rows)]:
+            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*batch), arrow)], schema=arrow)
+
+    def _decode(self, path: str, fields: T.StructType) -> Iterator[tuple[int, list]]:
+        filesystem, inner = filesystem_for(path)
+        with filesystem.open_input_file(inner) as file:
+            yield from decode_workbook(file, fields, self.by_position)
+
+
+class WorkbookSource(DataSource):
+    """``spark.read.format("workbook").load(path)``.
+
+    Columns are ``file_name``, ``row_ordinal`` (sheet row number, 2 for the first data row) and the
+    sheet's own.  Without a schema, these are text under the headings of the first file.  With
+    the option ``byPosition``, the headings may say anything.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "workbook"
+
+    def schema(self) -> T.StructType:
+        for path, _ in workbook_files(self.options["path"]):
+            filesystem, inner = filesystem_for(path)
+            with filesystem.open_input_file(inner) as file:
+                return with_place(string_schema(workbook_headings(file)))
+        raise FileNotFoundError(f"no workbook under {self.options['path']}")
+
+    def reader(self, schema: T.StructType) -> WorkbookReader:
+        by_position = self.options.get("byPosition", "false").lower() == "true"
+        return WorkbookReader(self.options["path"], schema, by_position)
+
+
+def workbook_headings(file: BinaryIO) -> list[str]:
+    """The texts in the first row of the first sheet."""
+    every = T.StructType([T.StructField(str(i), T.StringType()) for i in range(16_384)])
+    with zipfile.ZipFile(file) as zf:
+        strings = _shared_strings(zf)
+        with zf.open(_first_sheet_path(zf)) as sheet:
+            for row in _elements(sheet, f"{{{_MAIN_NS}}}row"):
+                cells = _cells(row, strings)
+                return [_convert(*cells.get(i, (None, None)), every[i].dataType) or f"column_{i + 1}"
+                        for i in range(max(cells, default=-1) + 1)]
+    return []
+
+
+def with_place(schema: T.StructType) -> T.StructType:
+    """A sheet's columns after those for its file name and row number."""
+    return T.StructType([T.StructField("file_name", T.StringType(), True),
+                         T.StructField("row_ordinal", T.LongType(), True), *schema.fields])
+
+
+def workbook_files(path: str) -> list[tuple[str, int]]:
+    """Path and size of each workbook at ``path``: a file, a folder with all below it, or a glob."""
+    from pyarrow import fs as pafs
+
+    filesystem, inner = filesystem_for(path)
+    prefix = path[: len(path) - len(inner)] if path.endswith(inner) else "file:"
+    fixed = re.split(r"[*?\[]", inner)[0]
+    start = inner if fixed == inner else fixed.rpartition("/")[0]
+    info = filesystem.get_file_info(start)
+    if info.type == pafs.FileType.File:
+        return [(prefix + info.path, info.size)]
+    if info.type == pafs.FileType.NotFound:
+        raise FileNotFoundError(path)
+    found = filesystem.get_file_info(pafs.FileSelector(start, recursive=True))
+    return sorted((prefix + x.path, x.size) for x in found
+                  if x.type == pafs.FileType.File and x.path.endswith(".xlsx") and (
+                      start == inner or fnmatch.fnmatch(x.path, inner)
+                      or fnmatch.fnmatch(x.path, f"{inner}/*")))
+
+
 def read_workbooks(spark: SparkSession, path: str, schema: T.StructType,
-                   batch_rows: int = 50_000, by_position: bool = False) -> DataFrame:
+                   by_position: bool = False) -> DataFrame:
     """Read every workbook under ``path`` (a file, folder or glob) into one table.
 
     Columns: ``file_name``, ``row_ordinal`` (sheet row number, 2 for the first data
@@ -347,35 +474,9 @@ def read_workbooks(spark: SparkSession, path: str, schema: T.StructType,
     converted to the schema's types; empty cells are null.
     """
     ship_package(spark)
-    out_schema = T.StructType([T.StructField("file_name", T.StringType(), True),
-                               T.StructField("row_ordinal", T.LongType(), True)]
-                              + list(schema.fields))
-    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in out_schema])
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-
-    def decode(batches):
-        for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content").to_pylist()
-            for file_path, content in zip(paths, contents):
-                columns: list[list] = [[] for _ in out_schema.fields]
-                for number, values in decode_workbook(content, schema, by_position):
-                    columns[0].append(file_path)
-                    columns[1].append(number)
-                    for i, v in enumerate(values, start=2):
-                        columns[i].append(v)
-                    if len(columns[0]) >= batch_rows:
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(c, type=arrow_schema.field(i).type)
-                             for i, c in enumerate(columns)], schema=arrow_schema)
-                        columns = [[] for _ in out_schema.fields]
-                if columns[0]:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, type=arrow_schema.field(i).type)
-                         for i, c in enumerate(columns)], schema=arrow_schema)
-
-    return files.mapInArrow(decode, out_schema)
+    spark.dataSource.register(WorkbookSource)
+    return (spark.read.format("workbook").schema(with_place(schema))
+            .option("byPosition", str(by_position).lower()).load(path))
 
 
 def filesystem_for(path: str):
@@ -388,30 +489,15 @@ def filesystem_for(path: str):
     return pafs.LocalFileSystem(), os.path.abspath(path)
 
 
-def write_workbooks(df: DataFrame, folder: str, by: Sequence[str],
-                    columns: Sequence[str] | None = None,
-                    max_rows: int = DATA_ROW_LIMIT) -> DataFrame:
-    """Write one or more workbooks per group of ``by`` and return the manifest.
+def _sheet_parts(df: DataFrame, by: list[str], columns: list[str], max_rows: int) -> DataFrame:
+    """Rows with ``_part`` and ``_row``: the workbook of its group a row goes to, and its place.
 
-    Each group's rows are numbered 0..n-1 without gathering the group: rows are
-    sorted by group within their partition and checkpointed, counted per
-    (group, partition), and given ``offset + place in partition``.  Part ``k``
-    holds numbers ``(k-1)*max_rows .. k*max_rows-1``, so every part but the last is
-    full and a group takes the fewest workbooks.  Files are named by group and
-    part, so a retried task rewrites the same file.  ``folder`` must be new.
-
-    Manifest columns: the ``by`` columns, ``part``, ``rows`` and ``file_name``.
+    Each group's rows are numbered 0..n-1 without gathering the group: rows are sorted by group
+    within their partition and checkpointed, counted per (group, partition), and given
+    ``offset + place in partition``.  Part ``k`` holds numbers ``(k-1)*max_rows ..
+    k*max_rows-1``, so every part but the last is full and a group takes the fewest workbooks.
     """
-    spark = df.sparkSession
-    ship_package(spark)
-    checkpoint_dir(spark)
-    by = list(by)
-    columns = list(columns or [c for c in df.columns if c not in by])
-    fs, base = filesystem_for(folder)
-    from pyarrow import fs as pafs
-    if fs.get_file_info(base).type != pafs.FileType.NotFound:
-        raise FileExistsError(f"workbook folder already exists: {folder}")
-
+    checkpoint_dir(df.sparkSession)
     data = df.select(*[F.col(c).cast("string").alias(c) for c in by], *columns)
     data = data.sortWithinPartitions(*by).checkpoint(eager=True)
     data = data.withColumns({"_pid": F.spark_partition_id(),
@@ -427,39 +513,97 @@ def write_workbooks(df: DataFrame, folder: str, by: Sequence[str],
     cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(by, keys)]
     cond.append(F.col("_pid") == F.col("_stat_pid"))
     joined = data.join(broadcast_if_small(stats), cond)
-    joined = joined.select(*by, *columns,
-                           (F.floor((F.col("_offset") + F.col("_mid") - F.col("_first"))
-                                    / F.lit(max_rows)) + 1).cast("int").alias("_part"))
+    place = F.col("_offset") + F.col("_mid") - F.col("_first")
+    return joined.select(*by, (F.floor(place / F.lit(max_rows)) + 1).cast("int").alias("_part"),
+                         place.alias("_row"), *columns)
+
 
+def _write_parts(df: DataFrame, by: Sequence[str], columns: Sequence[str] | None, max_rows: int,
+                 target: Callable[[list, int], str]) -> DataFrame:
+    """Write the workbooks when the result, their manifest, is computed.
+
+    ``target`` names the file of a group's part, so a retried task rewrites the same file.  It is
+    written under another name first and appears whole or not at all.
+    """
+    ship_package(df.sparkSession)
+    by = list(by)
+    columns = list(columns or [c for c in df.columns if c not in by])
+    keys = [*by, "_part"]
     manifest_schema = T.StructType(
         [T.StructField(c, T.StringType(), True) for c in by]
         + [T.StructField("part", T.IntegerType(), True),
            T.StructField("rows", T.LongType(), True),
            T.StructField("file_name", T.StringType(), True)])
-    manifest_arrow = pa.schema([pa.field(f.name, _arrow_type(f.dataType))
-                                for f in manifest_schema])
-    root = folder.rstrip("/")
+    manifest = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in manifest_schema])
+
+    def pieces(batches):
+        """Neighbouring rows of one part in one batch, with the part's key."""
+        for batch in batches:
+            at, values = 0, zip(*(batch.column(k).to_pylist() for k in keys))
+            for key, rows in groupby(values):
+                size = sum(1 for _ in rows)
+                yield key, batch.slice(at, size).select(columns)
+                at += size
+
+    def write(batches):
+        for key, rows in groupby(pieces(batches), key=lambda piece: piece[0]):
+            path = target(list(key[:-1]), key[-1])
+            filesystem, inner = filesystem_for(path)
+            filesystem.create_dir(os.path.dirname(inner), recursive=True)
+            unfinished = f"{inner}.{uuid.uuid4().hex}.tmp"
+            with filesystem.open_output_stream(unfinished) as out:
+                workbook = None
+                for _, batch in rows:
+                    workbook = workbook or WorkbookWriter(out, batch.schema)
+                    workbook.write(batch)
+                workbook.close()
+            filesystem.move(unfinished, inner)
+            yield pa.record_batch([pa.array([v], f.type) for v, f in zip(
+                (*key, workbook.rows, path), manifest)], schema=manifest)
+
+    parts = _sheet_parts(df, by, columns, max_rows)
+    return parts.repartition(*keys).sortWithinPartitions(*keys, "_row").mapInArrow(write, manifest_schema)
+
+
+def write_workbooks(df: DataFrame, folder: str, by: Sequence[str],
+                    columns: Sequence[str] | None = None,
+                    max_rows: int = DATA_ROW_LIMIT) -> DataFrame:
+    """Write one or more workbooks per group of ``by`` and return the manifest.
+
+    ``folder`` must be new.  Manifest columns: the ``by`` columns, ``part``, ``rows`` and ``file_name``.
+    """
+    from pyarrow import fs as pafs
 
-    def write_part(key, table):
-        values = [k.as_py() if hasattr(k, "as_py") else k for k in key]
-        part = values[-1]
-        group = values[:-1]
-        from clinicflow.sources.publish import partition_dir
-        rel = partition_dir(dict(zip(by, group)))
-        target = f"{root}/{rel}/part-{part:05d}.xlsx"
-        body = encode_workbook(table.select(columns))
-        filesystem, path = filesystem_for(target)
-        filesystem.create_dir(os.path.dirname(path), recursive=True)
-        tmp = f"{path}.{uuid.uuid4().hex}.tmp"
-        with filesystem.open_output_stream(tmp) as out:
-            out.write(body)
-        filesystem.move(tmp, path)
-        return pa.Table.from_arrays(
-            [pa.array([v], type=manifest_arrow.field(i).type) for i, v in enumerate(group)]
-            + [pa.array([part], pa.int32()), pa.array([table.num_rows], pa.int64()),
-               pa.array([target], pa.string())], schema=manifest_arrow)
-
-    manifest = joined.groupBy(*by, "_part").applyInArrow(write_part, manifest_schema)
-    manifest_path = f"{root}/_manifest"
-    manifest.write.mode("errorifexists").parquet(manifest_path)
-    return spark.read.schema(manifest_schema).parquet(manifest_path)
+    from clinicflow.sources.publish import partition_dir
+
+    spark, by, root = df.sparkSession, list(by), folder.rstrip("/")
+    fs, base = filesystem_for(folder)
+    if fs.get_file_info(base).type != pafs.FileType.NotFound:
+        raise FileExistsError(f"workbook folder already exists: {folder}")
+    manifest = _write_parts(df, by, columns, max_rows, lambda group, part: (
+        f"{root}/{partition_dir(dict(zip(by, group)))}/part-{part:05d}.xlsx"))
+    manifest.write.mode("errorifexists").parquet(f"{root}/_manifest")
+    return spark.read.schema(manifest.schema).parquet(f"{root}/_manifest")
+
+
+def replace_workbooks(df: DataFrame, folder: str, name: str, manifest_path: str,
+                      max_rows: int = DATA_ROW_LIMIT) -> DataFrame:
+    """Write ``<name>.xlsx`` in ``folder`` for every value of the column ``name``; return the manifest.
+
+    Earlier files of the same names are replaced.  Rows beyond a sheet's limit go on in
+    ``<name>-2.xlsx`` and so on; the manifest, written to the new folder ``manifest_path``, lists
+    the workbooks that hold the present rows.
+    """
+    root = folder.rstrip("/")
+    manifest = _write_parts(df, [name], None, max_rows, lambda group, part: (
+        f"{root}/{group[0]}{f'-{part}' if part > 1 else ''}.xlsx"))
+    manifest.write.parquet(manifest_path)
+    return df.sparkSession.read.schema(manifest.schema).parquet(manifest_path)
+
+
+def write_empty_workbook(path: str, columns: Sequence[str]) -> None:
+    """A workbook with headings only, replacing an earlier one."""
+    filesystem, inner = filesystem_for(path)
+    filesystem.create_dir(os.path.dirname(inner), recursive=True)
+    with filesystem.open_output_stream(inner) as out:
+        WorkbookWriter(out, pa.schema([(c, pa.string()) for c in columns])).close()

@@ -73,6 +73,7 @@ REPORTS = {
     "record_lateness_profile": (feed.record_lateness_profile,
                                 fsql.RECORD_LATENESS_PROFILE_SQL),
     "stale_extract_rerun": (feed.stale_extract_rerun, fsql.STALE_EXTRACT_RERUN_SQL),
+    "nightly_schedule_run": (feed.nightly_schedule_run, fsql.NIGHTLY_SCHEDULE_RUN_SQL),
     "feed_run_gaps": (feed.feed_run_gaps, fsql.FEED_RUN_GAPS_SQL),
     "day_feed_extract": (feed.day_feed_extract, fsql.DAY_FEED_EXTRACT_SQL),
     "month_feed_extract": (feed.month_feed_extract, fsql.MONTH_FEED_EXTRACT_SQL),
