@@ -20,8 +20,10 @@ from clinicflow.operators.feeds import feed_by_name
 from clinicflow.plans import appointments as plan
 from clinicflow.plans import strict_history
 from clinicflow.session import dataset_root, run_folder
+from clinicflow.sources.csv_files import write_ordered_csv
 from clinicflow.sources.extracts import (read_catalog_workbook, read_delivered_extract,
                                          read_extract_file)
+from clinicflow.sources.publish import publish_table
 from clinicflow.sources.tables import (read_agenda, read_appointment_inputs, read_bookings,
                                        read_catalog, read_table)
 
@@ -31,6 +33,11 @@ def _stages(spark: SparkSession, tables_dir: str, **options) -> appt.Appointment
     return appt.build_stages(bookings, agenda, catalog, **options)
 
 
+def _published(spark: SparkSession, tables_dir: str, name: str, report: DataFrame) -> DataFrame:
+    """Write a report of whole extracts as a table, replacing an earlier run's, and return its rows."""
+    return publish_table(report, f"{dataset_root(spark, tables_dir)}/appointments/{name}")
+
+
 def top_payer(bookings: DataFrame) -> str | None:
     """The payer with the most bookings (ties by name): the default for one-payer checks."""
     row = (bookings.where(F.col("payer").isNotNull()).groupBy("payer").count()
@@ -39,8 +46,9 @@ def top_payer(bookings: DataFrame) -> str | None:
 
 
 def appointment_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 48-column appointment detail, dates written back as dd/MM/yyyy."""
-    return _stages(spark, tables_dir).appointment_detail()
+    """The 48-column appointment detail, dates written back as dd/MM/yyyy, as a published table."""
+    return _published(spark, tables_dir, "appointment_detail",
+                      _stages(spark, tables_dir).appointment_detail())
 
 
 def reschedule_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,18 +64,20 @@ def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def open_slots_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Agenda entries that nobody booked, raw."""
-    return appt.open_slots(read_agenda(spark, tables_dir))
+    """Agenda entries that nobody booked, raw, as a published table."""
+    return _published(spark, tables_dir, "open_slots", appt.open_slots(read_agenda(spark, tables_dir)))
 
 
 def unmapped_services_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Detail rows whose service found no complete catalog row."""
-    return _stages(spark, tables_dir).unmapped_services()
+    """Detail rows whose service found no complete catalog row, as a published table."""
+    return _published(spark, tables_dir, "unmapped_services",
+                      _stages(spark, tables_dir).unmapped_services())
 
 
 def visit_type_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Detail rows with a referral, or no visit type for an identified patient."""
-    return _stages(spark, tables_dir).visit_type_errors()
+    """Detail rows with a referral, or no visit type for an identified patient, as a published table."""
+    return _published(spark, tables_dir, "visit_type_errors",
+                      _stages(spark, tables_dir).visit_type_errors())
 
 
 def single_payer_summary(spark: SparkSession, tables_dir: str,
@@ -160,8 +170,11 @@ def summary_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ordered_detail_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The detail in slot order with its export position."""
-    return appt.ordered_export(spark, _stages(spark, tables_dir).detail)
+    """The detail in slot order with its export position, also written as CSV files in that order."""
+    ordered = appt.ordered_export(spark, _stages(spark, tables_dir).detail)
+    write_ordered_csv(ordered, "export_position",
+                      f"{dataset_root(spark, tables_dir)}/appointments/ordered_detail.csv")
+    return ordered
 
 
 def title_case_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,8 +192,9 @@ def duration_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def date_parse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.date_parse_audit(read_bookings(spark, tables_dir),
-                                   read_agenda(spark, tables_dir))
+    """Every date text that is no valid date, set aside in a table of its own."""
+    return _published(spark, tables_dir, "malformed_dates", audits.date_parse_audit(
+        read_bookings(spark, tables_dir), read_agenda(spark, tables_dir)))
 
 
 def wait_days(spark: SparkSession, tables_dir: str) -> DataFrame:

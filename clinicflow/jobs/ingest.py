@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 from clinicflow import schemas as S
 from clinicflow.operators import history, landing
 from clinicflow.session import dataset_root
-from clinicflow.sources.publish import publish_by_period, published_schema, read_published
+from clinicflow.sources.publish import (publish_by_period, publish_table, published_schema,
+                                        read_published)
 from clinicflow.sources.tables import read_table
 
 INGEST_COLUMNS = ["batch_id", "line_no", "file_name", "landed_at"] + S.BOOKING_COLUMNS
@@ -42,16 +43,18 @@ def _publish_by_batch(df: DataFrame, path: str, columns: list[str]) -> DataFrame
 def booking_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed lines parsed into the 37 bookings columns, each line once, by batch.
 
-    Fields are bound by position.  Files whose header names other columns are reported in a
-    warning, since their values may be in the wrong columns.
+    Fields are bound by position.  Lines with another number of fields are set aside in the
+    quarantine table.  Files whose header names other columns may have values in the wrong ones:
+    they are listed in the table ``unexpected_headers``, and a warning gives their number.
     """
-    lines = _lines(spark, tables_dir)
-    odd = [r["file_name"] for r in landing.unexpected_headers(lines).limit(20).collect()]
+    lines, root = _lines(spark, tables_dir), f"{dataset_root(spark, tables_dir)}/landing"
+    odd = publish_table(landing.unexpected_headers(lines), f"{root}/unexpected_headers").count()
     if odd:
-        warnings.warn(f"landed files with unexpected headers: {odd}", stacklevel=2)
-    parsed, _ = landing.parse_landed_lines(lines)
-    path = f"{dataset_root(spark, tables_dir)}/landing/bookings"
-    return _publish_by_batch(parsed, path, INGEST_COLUMNS)
+        warnings.warn(f"{odd} landed files with unexpected headers, see {root}/unexpected_headers",
+                      stacklevel=2)
+    parsed, quarantined = landing.parse_landed_lines(lines)
+    _publish_by_batch(quarantined, f"{root}/quarantine", QUARANTINE_COLUMNS)
+    return _publish_by_batch(parsed, f"{root}/bookings", INGEST_COLUMNS)
 
 
 def booking_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -105,6 +105,12 @@ def publish_by_period(df: DataFrame, path: str, partition_cols: Sequence[str],
         _clear(spark, data_schema, f"{path}/{folder}")
 
 
+def publish_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a whole table in place of its earlier version, and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def publish_label(df: DataFrame, path: str, label: str,
                   label_col: str = "period_label") -> DataFrame:
     """Publish one run's result under its label, replacing an earlier run of that label.

@@ -51,6 +51,32 @@ def test_csv_round_trip_is_exact(spark, folder):
     assert Counter(back.collect()) == Counter(df.collect())
 
 
+def test_large_csv_files_are_read_in_blocks(spark, folder):
+    # made-up text with line breaks, quotes and lone line ends, some longer than a block
+    texts = ["plain", 'say "hi"\nand, go', "\n\n", "a\r\nb", '""', "", None, "x\n" * 900, "end\r"]
+    rows = [(i, texts[i * 7 % 9], i / 3) for i in range(600)]
+    df = spark.createDataFrame(rows, "id long, txt string, x double")
+    path = os.path.join(folder, "large.csv")
+    write_csv(df.coalesce(2), path)
+    whole = read_csv(spark, path, df.schema).collect()
+    assert Counter(whole) == Counter(df.collect())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        blocks = read_csv(spark, path, df.schema, large_file=1)
+        assert Counter(blocks.collect()) == Counter(whole)
+        lines = spark.read.text(path)
+        assert lines.rdd.getNumPartitions() > 20
+        other = df.toDF("other", "names", "here").schema
+        assert Counter(map(tuple, read_csv(spark, path, other, True, 1).collect())) == Counter(
+            map(tuple, whole))
+        with pytest.raises(ValueError):
+            read_csv(spark, path, other, large_file=1)
+        with pytest.raises(ValueError):
+            read_csv(spark, path, T.StructType(df.schema.fields[:2]), True, 1)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_csv_keeps_empty_string_apart_from_null(spark, folder):
     df = spark.createDataFrame([(1, ""), (2, None)], "id long, txt string")
     path = os.path.join(folder, "blank.csv")
