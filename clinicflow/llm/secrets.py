@@ -2,8 +2,10 @@
 
 Patterns find assigned passwords and tokens, access keys, long hexadecimal strings and keys
 with a service's prefix.  Across the corpus, each value's distinct owners and repositories are
-counted: an example from a manual turns up with many owners, a credential in use with few.  What
-a single owner uses is in use, however often it is repeated.
+counted: an example from a manual turns up with many owners, a credential in use with few, or
+nearly always with the same one.  Neither depends on how often a value is repeated, so it is judged
+alike in a small corpus and a large one.  An assigned value that reads like an ordinary word
+("the secret: patience") is listed, but never taken for a credential in use.
 """
 
 from __future__ import annotations
@@ -26,8 +28,11 @@ PATTERNS = {
 ALWAYS = ("assign", "access", "hex")
 #: Shortest assigned value.
 ASSIGNED_CHARS = 6
-#: Distinct owners, or repositories of more than one owner, from which a value is a copied example.
-EXAMPLE_OWNERS, EXAMPLE_REPOSITORIES = 3, 50
+#: What an assigned value needs to look like a credential: a digit, letters of changing case, or length.
+CREDENTIAL = r"[0-9]|[a-z][A-Z].*[a-z][A-Z]|.{20}"
+#: Distinct owners from which a value is a copied example, unless one owner has this share of the
+#: repositories that hold it.
+EXAMPLE_OWNERS, OWN_SHARE = 3, 0.9
 MASK = "[secret]"
 
 _SPAN = "struct<start:bigint,rank:int,end:bigint,value:binary>"
@@ -43,8 +48,11 @@ def _spans(text: Column, kind: str) -> Column:
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["between"])
         end = start + F.length(pair["match"])
+        value = F.unhex(F.md5(secret(pair["match"]).cast("binary")))  # null: an ordinary word
+        if kind == "assign":
+            value = F.when(secret(pair["match"]).rlike(CREDENTIAL), value)
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-                        F.unhex(F.md5(secret(pair["match"]).cast("binary"))).alias("value"))
+                        value.alias("value"))
         good = F.length(secret(pair["match"])) >= (ASSIGNED_CHARS if kind == "assign" else 1)
         return F.struct(end.alias("at"), F.when(good, F.concat(state["spans"], F.array(span)))
                         .otherwise(state["spans"]).alias("spans"))
@@ -69,7 +77,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
 
     Returns ``doc_id``; ``base`` (spans of the three kinds that always count) and ``spans``
     (with service keys that are not copied examples), both sorted, as arrays of structs;
-    and ``live``, the spans whose value is no copied example.  Offsets are
+    and ``live``, the spans whose value looks like a credential and is no copied example.  Offsets are
     code points.  A null text is empty; a null owner or repository is one of its own; repeated
     rows are each returned.
     """
@@ -79,12 +87,14 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
                        F.array_sort(F.concat(*[_spans(text, k) for k in PATTERNS])).alias("found"))
     rows = scratch.keep(rows.withColumn("row", F.monotonically_increasing_id()), "rows")
     spans = rows.select("row", "owner", "repository", F.explode("found").alias("span"))
-    uses = spans.select(F.col("span.value").alias("value"), "owner", "repository")
+    uses = spans.select(F.col("span.value").alias("value"), "owner", "repository").where(
+        "value is not null")
     owners = uses.distinct().groupBy("value", "owner").agg(F.count("*").alias("n")).groupBy(
-        "value").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"))
+        "value").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"),
+                     F.max("n").alias("of_one_owner"))
     live = spans.select("row", "span", F.col("span.value").alias("value")).join(
-        owners.where((F.col("owners") == 1) | (F.col("owners") < EXAMPLE_OWNERS)
-                     & (F.col("repositories") < EXAMPLE_REPOSITORIES)), "value").groupBy("row").agg(
+        owners.where((F.col("owners") < EXAMPLE_OWNERS) | (
+            F.col("of_one_owner") >= OWN_SHARE * F.col("repositories"))), "value").groupBy("row").agg(
         F.array_sort(F.collect_list("span")).alias("live"))
     with_any = rows.where(F.size("found") > 0).join(live, "row", "left")
     without = rows.where(F.size("found") == 0).withColumn(

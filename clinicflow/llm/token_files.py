@@ -23,7 +23,7 @@ from clinicflow.llm.tokens import encode_texts, narrow, widen
 #: Ids after which a block is closed; a longer document has a longer block of its own.
 BLOCK_IDS = 1 << 18
 
-_IDS = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary())])
+_IDS = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("counts", pa.list_(pa.int64()))])
 _BLOCKS = pa.schema([
     ("file", pa.int32()), ("start", pa.int64()), ("n_tokens", pa.int64()),
     ("doc_ids", pa.list_(pa.int64())), ("doc_tokens", pa.list_(pa.int64())),
@@ -31,7 +31,8 @@ _BLOCKS = pa.schema([
 _DOCUMENTS = pa.schema(
     [("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
 
-IDS_SCHEMA = "doc_id long, ids binary"
+#: Each task ends with a row that has no ids but the counts of all ids it gave.
+IDS_SCHEMA = "doc_id long, ids binary, counts array<long>"
 BLOCK_SCHEMA = ("file int, start long, n_tokens long, doc_ids array<long>, "
                 "doc_tokens array<long>, payload binary, offsets binary")
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
@@ -47,12 +48,19 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     shared = spark.sparkContext.broadcast(tokenizer_json)
 
     def tokenize(batches):
+        counts = np.zeros(1, np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 texts = part.column(1).to_pylist()
-                ids = [narrow(x) for x in encode_texts(texts, shared.value, end_id)]
-                yield pa.record_batch([part.column(0), pa.array(ids, pa.binary())], schema=_IDS)
+                ids = encode_texts(texts, shared.value, end_id)
+                own = np.bincount(np.frombuffer(b"".join(ids), "<u4"), minlength=len(counts))
+                own[: len(counts)] += counts
+                counts = own
+                yield pa.record_batch([part.column(0), pa.array(map(narrow, ids), pa.binary()),
+                                       pa.nulls(len(ids), _IDS.field("counts").type)], schema=_IDS)
+        yield pa.record_batch([pa.array([x], f.type) for x, f in zip((None, None, counts), _IDS)],
+                              schema=_IDS)
 
     scratch = Scratch(spark, "token-files")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -60,27 +68,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     lengths = code_lengths(count_ids(ids))
     book = pa.table({"id": np.arange(len(lengths)), "bits": lengths.astype(np.int32)})
     spark.createDataFrame(book).coalesce(1).write.parquet(f"{path}/codebook")
-    ordered = ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = ids.where("ids is not null").select("doc_id", "ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(_block_writer(lengths), BLOCK_SCHEMA).write.option(
         "compression", "none").parquet(f"{path}/blocks")
     scratch.drop("ids")
 
 
 def count_ids(ids: DataFrame) -> np.ndarray:
-    """How often each id occurs in the corpus; its size is that of the vocabulary."""
-    def count(batches):
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            for packed in batch.column(0):
-                own = np.bincount(widen(packed.as_py()))
-                if len(own) > len(total):
-                    own, total = total, own.astype(np.int64)
-                total[: len(own)] += own
-        used = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(used), pa.array(total[used])], names=["id", "n"])
-
-    sums = (ids.select("ids").mapInArrow(count, "id long, n long")
-            .groupBy("id").agg(F.sum("n").alias("n")).toPandas())
+    """How often each id occurs in the corpus; its size is at most that of the vocabulary."""
+    each = ids.where("counts is not null").select(F.posexplode("counts").alias("id", "n"))
+    sums = each.where("n > 0").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(int(sums["id"].max()) + 1 if len(sums) else 1, np.int64)
     counts[sums["id"].to_numpy(np.int64)] = sums["n"].to_numpy(np.int64)
     return counts

@@ -49,11 +49,13 @@ def _tokenizer(name):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_texts_encode_like_the_tokenizer_itself(name):
+    from tokenizers import Tokenizer
+
     encoder = text_encoder(_tokenizer(name))
     parts = ["a", "The", " ", "  ", "\n", "\t", " ", "'s", "é", "é", "漢", "12", ".", "\x1c",
-             "<|endoftext|>", "Σ", "　"]
+             "<|endoftext|>", "<|startoftext|>", "<|", "Σ", "　"]
     texts = ["".join(random.Random(i).choices(parts, k=i % 12)) for i in range(3000)]
-    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    whole = Tokenizer.from_file(tokenizer_file(name)).encode_batch(texts, add_special_tokens=False)
     got = encoder.encode(texts)
     assert [np.frombuffer(x, "<u4").tolist() for x in got] == [e.ids for e in whole]
 
@@ -254,15 +256,28 @@ def test_secrets_are_found_and_only_live_ones_masked(spark):
         copied, copied, copied, "é😀 [secret]' end", "x [secret] [secret]", "secret=abc", None]
 
 
-def test_a_secret_of_one_source_is_live_however_often_it_is_repeated(spark):
-    keys = ["ghp_" + x * 20 for x in "ab"]  # made up; the second one has two sources
-    docs = spark.createDataFrame(
-        [(i, f"page {i} {keys[i % 2]}", f"s{i % 4 // 3}") for i in range(120)],
-        "doc_id long, text string, source string")
-    rows = secrets.span_report(secrets.find_secrets(docs)).collect()
-    assert all(r.spans.startswith("service:") == (r.doc_id % 2 == 0) for r in rows)
+def test_a_secret_is_judged_by_its_owners_however_often_it_is_repeated(spark):
+    # Made-up keys of one source, of two, of one with a few copies elsewhere, and of many.
+    keys = {"ghp_" + "a" * 20: ["s0"], "ghp_" + "b" * 20: ["s0", "s1"],
+            "ghp_" + "c" * 20: ["s0"] * 37 + ["s1", "s2", "s3"], "ghp_" + "d" * 20: ["s0", "s1", "s2"]}
+    rows = [(key, owners[i % len(owners)]) for key, owners in keys.items() for i in range(120)]
+    docs = spark.createDataFrame([(i, f"page {i} {key}", owner) for i, (key, owner) in enumerate(rows)],
+                                 "doc_id long, text string, source string")
+    spans = {r.doc_id: r.spans for r in secrets.span_report(secrets.find_secrets(docs)).collect()}
+    assert all(spans[i].startswith("service:") == ("d" * 20 not in key) for i, (key, _) in enumerate(rows))
     masked = secrets.mask_live_secrets(docs).collect()
-    assert all((keys[r.doc_id % 2] in r.text) == (r.doc_id % 2 == 1) for r in masked)
+    assert all(("[secret]" in r.text) == (r.doc_id < 360) for r in masked)
+
+
+def test_ordinary_words_are_listed_but_not_masked(spark):
+    prose = ["The secret: patience and time.", "Token = Friendship, they said. Secret: JavaScript!"]
+    made_up = ["password: hunter22", "secret=aBcDeFgHiJ", "token: " + "qwertyuiop" * 2]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(prose + made_up)],
+                                 "doc_id long, text string, source string")
+    found = {r.doc_id: r.n_assign for r in secrets.span_report(secrets.find_secrets(docs)).collect()}
+    assert found == {0: 1, 1: 2, 2: 1, 3: 1, 4: 1}
+    masked = {r.doc_id: r.text for r in secrets.mask_live_secrets(docs).collect()}
+    assert [masked[i] for i in range(5)] == prose + ["[secret]"] * 3
 
 
 def test_surrogates_are_consistent_and_keep_the_format(spark):
