@@ -11,6 +11,7 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 
@@ -18,8 +19,12 @@ import numpy as np
 WHITE_SPACE = " \t\n\x0b\x0c\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
+_WHITE = frozenset(filter(re.compile(f"[{WHITE_SPACE}]").match, map(chr, range(0x3001))))
+
+#: New words that are encoded as one string.
+JOINED_WORDS = 128
 #: Words remembered per worker before the memory starts afresh.
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 1_800_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -43,13 +48,30 @@ class TextEncoder:
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
         words = [WORD.findall(text or "") for text in texts]
-        new = list(set().union(*words).difference(self.known))
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, [array("I", e.ids).tobytes() for e in encoded]))
+        found = [list(map(self.known.get, own)) for own in words]
+        new = {x for own, ids in zip(words, found) for x, known in zip(own, ids) if known is None}
+        self._learn([x for x in new if x[0] in _WHITE and x[-1] not in _WHITE], JOINED_WORDS)
+        self._learn([x for x in new if x[0] not in _WHITE or x[-1] in _WHITE], 1)
         ids = self.known.__getitem__
         return [b"".join(map(ids, own)) for own in words]
 
 
+    def _learn(self, words: list[str], joined: int) -> None:
+        """Encode words, ``joined`` of them at a time; a token belongs to the word it starts in.
+
+        Only words that begin with white space, and do not end with it, may be joined.
+        """
+        groups = [words[at: at + joined] for at in range(0, len(words), joined)]
+        encoded = self.tokenizer.encode_batch(["".join(x) for x in groups], add_special_tokens=False)
+        for own, found in zip(groups, encoded):
+            ids = array("I", found.ids).tobytes()
+            ends = [len(ids)]
+            if len(own) > 1:
+                starts = [start for start, _ in found.offsets]
+                ends = (4 * np.searchsorted(starts, [*accumulate(map(len, own))])).tolist()
+            self.known.update(zip(own, map(ids.__getitem__, map(slice, [0, *ends], ends))))
+
+
 @lru_cache(maxsize=2)
 def text_encoder(tokenizer_json: str) -> TextEncoder:
     """One encoder per worker process, kept from task to task."""
