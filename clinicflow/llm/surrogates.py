@@ -3,7 +3,8 @@
 Each distinct value gets one keyed replacement across the corpus, so texts stay coherent and
 two people stay two people.  A name is known by a title before it, and is then replaced wherever
 the document mentions it; single initials stay.  Digits become digits, vowels vowels and
-consonants consonants of the same case and script.  Titles and the last letters of names stay,
+consonants consonants of the same case and script; letters of alphabets not listed here become Latin ones.
+Titles and the last letters of names stay,
 and with them gender.  Addresses move to a reserved domain and card numbers keep a valid check
 digit.
 """
@@ -49,7 +50,11 @@ TITLED = (rf"{_START}(?:(?:{TITLES})\.?\h+)+"
 #: Characters that replace each other.
 _CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
             "áéíóúàèìòùâêîôûäëïöü", "ÁÉÍÓÚÀÈÌÒÙÂÊÎÔÛÄËÏÖÜ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
-            "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ"]
+            "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ", "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ",
+            "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ", "άέήίόύώ", "ΆΈΉΊΌΎΏ", "ñçßčćđğłńřşśšźżž", "ÑÇČĆĐĞŁŃŘŞŚŠŹŻŽ",
+            "ãåæøõőœűůąęě", "ÃÅÆØÕŐŒŰŮĄĘĚ"]
+#: What replaces capital and other letters of any other alphabet.
+_ANY_LETTER = {r"\p{Lu}": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", r"\p{L}": "abcdefghijklmnopqrstuvwxyz"}
 
 
 def _names(text: Column) -> Column:
@@ -76,10 +81,15 @@ def _drawn(value: Column, digest: Column, fixed: Column, end: Column) -> Column:
     """The value with each character between two places swapped within its class."""
     def swap(char: Column, at: Column) -> Column:
         byte = F.conv(F.substring(digest, at % 64 * 2 + 1, F.lit(2)), 16, 10).cast("int")
-        new = char
+
+        def draw(own: str) -> Column:
+            return F.substring(F.lit(own), byte % len(own) + 1, F.lit(1))
+
+        capital, other = _ANY_LETTER.items()
+        new = F.when(char.rlike(capital[0]), draw(capital[1])).when(
+            char.rlike(other[0]), draw(other[1])).otherwise(char)
         for own in _CLASSES:
-            new = F.when(F.instr(F.lit(own), char) > 0,
-                         F.substring(F.lit(own), byte % len(own) + 1, F.lit(1))).otherwise(new)
+            new = F.when(F.instr(F.lit(own), char) > 0, draw(own)).otherwise(new)
         return F.when((at >= fixed) & (at < end), new).otherwise(char)
 
     return F.array_join(F.transform(F.split(value, ""), swap), "")
@@ -119,7 +129,8 @@ def _surrogate(key: str) -> Column:
 
 
 def surrogate_table(values: DataFrame, key: str, scratch: Scratch) -> DataFrame:
-    """``(value, kind, surrogate)``: no two values share a surrogate, and none is a real value.
+    """``(value, kind, surrogate)``: no two values share a surrogate, none is a real value, and no
+    name is part of its own surrogate.
 
     Values whose draw collides are drawn again until none does.
     """
@@ -129,7 +140,8 @@ def surrogate_table(values: DataFrame, key: str, scratch: Scratch) -> DataFrame:
         real = rows.select(F.col("value").alias("surrogate"), F.lit(True).alias("real"))
         place = F.row_number().over(Window.partitionBy("surrogate").orderBy("draw", "value"))
         judged = rows.join(real, "surrogate", "left").withColumn(
-            "again", F.col("real").isNotNull() | (place > 1))
+            "again", F.col("real").isNotNull() | (place > 1)
+            | (F.col("kind") == "name") & F.col("surrogate").contains(F.col("value")))
         if judged.where("again").isEmpty():
             return rows.select("value", "kind", "surrogate")
         step += 1
@@ -161,19 +173,21 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
                             F.posexplode("values").alias("place", "value"))
     placed = mentions.join(table, "value").groupBy("mark", "digest", "names").agg(
         F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("new"))
-    placed = placed.select(F.col("mark").alias("text_mark"), F.col("digest").alias("text_digest"),
-                           F.col("names").alias("text_names"),
-                           F.col("new.surrogate").alias("surrogates"))
+    free = "_"
+    while any(c.startswith(free) for c in docs.columns):  # no column of the documents is hidden
+        free += "_"
+    mark, digest, names, new = (free + c for c in ("mark", "digest", "names", "new"))
+    placed = placed.select(F.col("mark").alias(mark), F.col("digest").alias(digest),
+                           F.col("names").alias(names), F.col("new.surrogate").alias(new))
     # Written first, so that the join below can split a text with very many copies.
     placed = scratch.keep(placed, "placed").hint("merge")
-    same = (F.xxhash64("text") == F.col("text_mark")) & (F.md5("text") == F.col("text_digest"))
-    parts = F.arrays_zip(F.split("text", _pattern(F.col("text_names")), -1).alias("between"),
-                         F.col("surrogates").alias("new"))
-    new = F.array_join(F.transform(parts, lambda p: F.concat(
+    same = (F.xxhash64("text") == F.col(mark)) & (F.md5("text") == F.col(digest))
+    parts = F.arrays_zip(F.split("text", _pattern(F.col(names)), -1).alias("between"),
+                         F.col(new).alias("new"))
+    text = F.array_join(F.transform(parts, lambda p: F.concat(
         p["between"], F.coalesce(p["new"], F.lit("")))), "")
-    n = F.coalesce(F.size("surrogates"), F.lit(0))
     kept = [c for c in docs.columns if c != "n_replaced"]
     return docs.select(*kept).join(placed, same, "left").withColumn(
-        "n_replaced", F.when(F.col("surrogates").isNull(), 0).otherwise(n)).withColumn(
-        "text", F.when(F.col("surrogates").isNull(), F.col("text")).otherwise(new)).select(
+        "n_replaced", F.when(F.col(new).isNull(), 0).otherwise(F.size(new))).withColumn(
+        "text", F.when(F.col(new).isNull(), F.col("text")).otherwise(text)).select(
         *kept, "n_replaced")

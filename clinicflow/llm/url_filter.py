@@ -68,7 +68,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], listed: DataFrame,
                default: str = "allow") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to ``pages(url, ...)``.
 
-    The longest rule that fits decides.  Without one, an address whose canonical key is in
+    The longest rule that fits decides; of two equal rules, a blocking one does.  Without one, an address whose canonical key is in
     ``listed(key)`` is blocked, and any other gets ``default``.  A null or malformed address has
     an empty host and path, which no rule fits.  Repeated rows are each judged, and columns of
     ``pages`` other than the four added ones are kept.
@@ -95,7 +95,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], listed: DataFrame,
     found = possible.select("url", "key").join(entries, "key")
     best = found.groupBy("url").agg(F.max(F.struct(
         F.coalesce(F.length("rule"), F.lit(-1)).alias("size"), "rule", "verdict")).alias("best"))
+    best = best.select("url", "best.rule", "best.verdict")
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     return pages.select(*kept).join(best, "url", "left").select(
-        *kept, host.alias("host"), path.alias("path"), F.col("best.rule").alias("rule"),
-        F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+        *kept, host.alias("host"), path.alias("path"), "rule",
+        F.coalesce("verdict", F.lit(default)).alias("verdict"))

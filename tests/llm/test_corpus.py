@@ -326,6 +326,27 @@ def test_whole_names_are_replaced_wherever_the_document_mentions_them(spark):
         assert all(new.setdefault(a, b) == b for a, b in changed)
 
 
+def test_names_of_any_alphabet_are_replaced_and_columns_kept(spark):
+    names = ["Παπαδόπουλος", "Łukasiewicz", "Ñíguez", "Սարգսյան", "Çelik", "Li"]  # made-up people
+    rows = [(i, f"Mr {name} was here.", "a", "b", "c") for i, name in enumerate(names)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, surrogates string, _new string, best string")
+    out = surrogates.replace_personal_data(docs, "key")
+    assert out.columns == [*docs.columns, "n_replaced"]
+    for row in out.collect():
+        assert names[row.doc_id] not in row.text and row.text.endswith(" was here.")
+        assert (row.surrogates, row["_new"], row.best, row.n_replaced) == ("a", "b", "c", 1)
+    none = surrogates.replace_personal_data(docs.where("doc_id < 0"), "key")
+    assert none.collect() == []
+
+
+def test_url_verdicts_keep_other_columns(spark):
+    pages = spark.createDataFrame([(1, "http://a.com/x", "clash", "k")] * 2,
+                                  "page_id long, url string, best string, key string")
+    listed = spark.createDataFrame([], "key string")
+    out = url_filter.judge_urls(pages, [url_filter.Rule("block", "com", "/")], listed).collect()
+    assert [(r.best, r.key, r.rule, r.verdict) for r in out] == [("clash", "k", "com/", "block")] * 2
+
+
 def test_pieces_match_the_library_and_decode_back(docs):
     from sentencepiece import SentencePieceProcessor
 
