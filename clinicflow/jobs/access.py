@@ -39,3 +39,8 @@ def extract_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Appointments on which the bookings and the agenda extract disagree."""
     return access.extract_disagreements(read_bookings(spark, tables_dir),
                                         read_agenda(spark, tables_dir))
+
+
+def waiting_list_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Booked patients waiting on each day, per site and specialty."""
+    return access.waiting_list(read_bookings(spark, tables_dir))

@@ -60,3 +60,18 @@ SELECT * FROM (
          CASE WHEN a.n IS NOT NULL AND b.n IS NOT NULL THEN {_DIFFERING} END AS differing
   FROM {_value_sets('bookings')} b FULL JOIN {_value_sets('agenda')} a USING (appointment_id))
 WHERE issue IS NOT NULL"""
+
+
+WAITING_LIST_BY_DAY_SQL = f"""
+WITH waits AS (
+  SELECT site, specialty, {dmy('booked_date')} AS booked_on, {dmy('appt_date')} AS due_on
+  FROM bookings WHERE {dmy('booked_date')} < {dmy('appt_date')}),
+days AS (SELECT site, specialty, booked_on AS day FROM waits
+         UNION SELECT site, specialty, due_on FROM waits)
+SELECT d.site, d.specialty, d.day, count(*) FILTER (WHERE booked_on = day) AS booked,
+       count(*) FILTER (WHERE due_on = day) AS due,
+       count(*) FILTER (WHERE booked_on <= day AND day < due_on) AS waiting,
+       avg(day - booked_on) FILTER (WHERE booked_on <= day AND day < due_on) AS mean_days_waited
+FROM days d JOIN waits w ON w.site IS NOT DISTINCT FROM d.site
+                        AND w.specialty IS NOT DISTINCT FROM d.specialty
+GROUP BY 1, 2, 3"""

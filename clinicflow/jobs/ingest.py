@@ -17,10 +17,11 @@ from pyspark.sql import types as T
 
 from clinicflow import schemas as S
 from clinicflow.operators import history, landing
+from clinicflow.plans import restatements
 from clinicflow.session import dataset_root
 from clinicflow.sources.publish import (publish_by_period, publish_table, published_schema,
                                         read_published)
-from clinicflow.sources.tables import read_table
+from clinicflow.sources.tables import read_agenda, read_catalog, read_table
 
 INGEST_COLUMNS = ["batch_id", "line_no", "file_name", "landed_at"] + S.BOOKING_COLUMNS
 QUARANTINE_COLUMNS = ["batch_id", "line_no", "file_name", "landed_at", "field_count", "line"]
@@ -92,3 +93,11 @@ def booking_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
                       covers_all=True)
     return read_published(spark, f"{root}/bookings", published_schema(rows, keys)).select(
         *HISTORY_COLUMNS)
+
+
+def restated_daily_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published daily summaries that late lines have made wrong; those days are published again."""
+    landed, _ = landing.parse_landed_lines(_lines(spark, tables_dir))
+    return restatements.restate_daily_reports(
+        spark, landed, read_agenda(spark, tables_dir), read_catalog(spark, tables_dir),
+        dataset_root(spark, tables_dir))

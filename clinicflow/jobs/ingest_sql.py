@@ -7,6 +7,7 @@ tables; tests run it next to the Spark job and compare the rows.
 from __future__ import annotations
 
 from clinicflow import schemas as S
+from clinicflow.jobs.appointment_sql import dmy, with_summary
 from clinicflow.operators.landing import EXPECTED_HEADER
 
 DISTINCT_LINES = (
@@ -65,3 +66,20 @@ fielded AS (SELECT *, {SPLIT} AS fields FROM lines WHERE line_no > 1)
 SELECT source, batch_id, line_no, file_name, """ + ", ".join(
     f"{_unquote(f'fields[{i + 1}]')} AS {c}" for i, c in enumerate(S.BOOKING_COLUMNS)
 ) + f" FROM fielded WHERE len(fields) = {len(S.BOOKING_COLUMNS)}"
+
+_VALUES = [c for c in S.SUMMARY_COLUMNS if c not in S.GRAIN_NAMES]
+_DIFFERING = ", ".join(f"CASE WHEN n.{c} IS DISTINCT FROM f.{c} THEN '{c}' END" for c in _VALUES)
+
+# The summary of all landed lines against that of the lines that had landed by the next day.
+RESTATED_DAILY_REPORTS_SQL = f"""
+WITH landed AS ({BOOKING_FILE_INGEST_SQL}),
+early AS (SELECT * FROM landed WHERE landed_at::DATE <= {dmy('appt_date')} + 1),
+n AS ({with_summary('SELECT * FROM summary', bookings='landed')}),
+f AS ({with_summary('SELECT * FROM summary', bookings='early')})
+SELECT {', '.join(f'n.{c}' for c in S.GRAIN_NAMES)},
+       CASE WHEN f.Fecha IS NULL THEN 'new' ELSE 'changed' END AS change,
+       CASE WHEN f.Fecha IS NOT NULL THEN concat_ws(',', {_DIFFERING}) END AS differing,
+       f.Programado AS Programado_before, n.Programado AS Programado_now,
+       f.Reales AS Reales_before, n.Reales AS Reales_now
+FROM n LEFT JOIN f ON {' AND '.join(f'n.{c} = f.{c}' for c in S.GRAIN_NAMES)}
+WHERE f.Fecha IS NULL OR concat_ws(',', {_DIFFERING}) <> ''"""

@@ -111,3 +111,30 @@ def extract_disagreements(bookings: DataFrame, agenda: DataFrame) -> DataFrame:
     return ids.withColumn("issue", issue).where("issue is not null").select(
         "appointment_id", "bookings_rows", "agenda_rows", "issue",
         F.when(F.col("issue") == "different", differing).alias("differing"))
+
+
+def waiting_list(bookings: DataFrame) -> DataFrame:
+    """How many booked patients wait on each day per site and specialty, and for how long so far.
+
+    A patient waits from the booking day to the day before the appointment.  Only days on which
+    somebody is booked or due are listed, since the number changes on no other day.  Rows become
+    two daily changes that are added up first, so the running sums go over the calendar, not
+    over the bookings.
+    """
+    rows = bookings.select("site", "specialty", parse_dmy("booked_date").alias("booked_on"),
+                           parse_dmy("appt_date").alias("due_on")).where("booked_on < due_on")
+    # Days as numbers: the mean wait follows from the sum of the booking days of all who wait.
+    start = F.unix_date("booked_on").cast("long")
+    changes = rows.select("site", "specialty", F.explode(F.array(
+        F.struct(F.col("booked_on").alias("day"), F.lit(1).alias("change"), start.alias("start")),
+        F.struct(F.col("due_on").alias("day"), F.lit(-1).alias("change"), (-start).alias("start"))
+    )).alias("c")).select("site", "specialty", "c.*")
+    days = changes.groupBy("site", "specialty", "day").agg(
+        F.count_if(F.col("change") > 0).alias("booked"), F.count_if(F.col("change") < 0).alias("due"),
+        F.sum("start").alias("start"))
+    so_far = Window.partitionBy("site", "specialty").orderBy("day")
+    waiting, starts = F.sum(F.col("booked") - F.col("due")).over(so_far), F.sum("start").over(so_far)
+    out = days.withColumns({"waiting": waiting, "starts": starts})
+    mean = F.unix_date("day") - F.col("starts") / F.nullif("waiting", F.lit(0))
+    return out.select("site", "specialty", "day", "booked", "due", "waiting",
+                      mean.alias("mean_days_waited"))

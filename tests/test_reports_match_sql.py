@@ -90,6 +90,8 @@ REPORTS = {
                                 isql.BOOKING_LINE_QUARANTINE_SQL),
     "landed_booking_batches": (ingest.landed_booking_batches, isql.LANDED_BOOKING_BATCHES_SQL),
     "booking_history_load": (ingest.booking_history_load, isql.BOOKING_HISTORY_LOAD_SQL),
+    "restated_daily_reports": (ingest.restated_daily_reports, isql.RESTATED_DAILY_REPORTS_SQL),
+    "waiting_list_by_day": (access.waiting_list_by_day, access_sql.WAITING_LIST_BY_DAY_SQL),
     "slot_capacity_use": (access.slot_capacity_use, access_sql.SLOT_CAPACITY_USE_SQL),
     "care_delay_after_cancellation": (access.care_delay_after_cancellation,
         access_sql.CARE_DELAY_AFTER_CANCELLATION_SQL),
