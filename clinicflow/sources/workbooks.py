@@ -41,8 +41,8 @@ SHEET_ROW_LIMIT = 1_048_576
 DATA_ROW_LIMIT = SHEET_ROW_LIMIT - 1  # the header takes row 1
 EXCEL_EPOCH = dt.datetime(1899, 12, 30)
 MICROS_PER_DAY = 86_400_000_000
-#: Bytes of workbooks that one task reads, and rows that it hands on at once.
-TASK_BYTES, BATCH_ROWS = 1 << 25, 10_000
+#: Bytes of workbooks that one task reads (a second or so of work), and rows that it hands on at once.
+TASK_BYTES, BATCH_ROWS = 1 << 20, 10_000
 
 _MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
