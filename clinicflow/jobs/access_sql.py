@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clinicflow.jobs.appointment_sql import dmy, title, with_detail
+from clinicflow.jobs.appointment_sql import dmy, norm, title, with_detail
 from clinicflow.operators.access import SHARED_COLUMNS
 
 SLOT_CAPACITY_USE_SQL = f"""
@@ -75,3 +75,31 @@ SELECT d.site, d.specialty, d.day, count(*) FILTER (WHERE booked_on = day) AS bo
 FROM days d JOIN waits w ON w.site IS NOT DISTINCT FROM d.site
                         AND w.specialty IS NOT DISTINCT FROM d.specialty
 GROUP BY 1, 2, 3"""
+
+# DuckDB measures edit distance in bytes.  Normalized services are in lower case, so each accented
+# letter can stand as an upper-case one of a single byte without changing the distance.
+_ONE_BYTE = "translate({x}, 'áéíóúüñ', 'AEIOUWN')"
+
+CATALOG_GAP_SUGGESTIONS_SQL = with_detail(f"""
+, lost AS (
+  SELECT service, specialty, count(*) AS lost_rows FROM detail
+  WHERE payer IS NOT NULL AND appt_date IS NOT NULL AND site IS NOT NULL
+    AND NOT EXISTS (FROM cat1 WHERE service_key IS NOT DISTINCT FROM detail.service)
+  GROUP BY 1, 2),
+first_rows AS (
+  SELECT {norm('service')} AS suggested_service, min(row_ordinal) AS row_ordinal
+  FROM service_catalog WHERE service IS NOT NULL GROUP BY 1),
+options AS (
+  SELECT DISTINCT b.specialty, f.*, c.report_specialty, c.report_service, c.care_type
+  FROM bookings b JOIN first_rows f ON {norm('b.service')} = f.suggested_service
+  JOIN service_catalog c USING (row_ordinal)),
+ranked AS (
+  SELECT lost.*, suggested_service, levenshtein({_ONE_BYTE.format(x='service')},
+           {_ONE_BYTE.format(x='suggested_service')})::INTEGER AS distance,
+         row_ordinal, report_specialty, report_service, care_type
+  FROM lost LEFT JOIN options ON lost.service IS NOT NULL
+                             AND options.specialty IS NOT DISTINCT FROM lost.specialty)
+SELECT service, specialty, lost_rows, suggested_service, distance, report_specialty,
+       report_service, care_type
+FROM ranked QUALIFY row_number() OVER (PARTITION BY service, specialty
+                                       ORDER BY distance, row_ordinal) = 1""")

@@ -111,3 +111,34 @@ def agenda_repeated_ids(agenda: DataFrame) -> DataFrame:
         F.count_distinct("_row").alias("distinct_rows"),
         F.count_distinct("_type").alias("assignment_types"))
     return out.where(F.col("agenda_rows") > 1)
+
+
+def catalog_gap_suggestions(booked: DataFrame, bookings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Services that the catalog lacks, what each costs the summary, and the closest known service.
+
+    ``booked`` holds the detail's booked rows: services normalized, dates parsed.  Rows with a
+    payer, date and site count; without a care type they reach no summary row.  Only catalog
+    services booked in the same specialty are suggested, the one with the smallest edit distance
+    first and then the one higher up in the sheet.  The catalog is a hand-kept sheet, so the
+    suggestions for one specialty fit in an array, and no pairs of services are shuffled.
+    """
+    known = catalog_first(catalog)
+    keys = broadcast_if_small(known.select(F.col("service").alias("known_service")))
+    lost = booked.dropna(subset=["payer", "appt_date", "site"]).groupBy("service", "specialty").agg(
+        F.count("*").alias("lost_rows"))
+    gaps = lost.join(keys, lost["service"].eqNullSafe(keys["known_service"]), "left_anti")
+
+    used = bookings.groupBy("specialty", "service").agg(F.count("*")).select(
+        "specialty", normalize_key("service").alias("service")).distinct()
+    fields = ["row_ordinal", "service", *S.CATALOG_FIELDS]
+    options = used.join(broadcast_if_small(known), "service").groupBy(
+        F.col("specialty").alias("option_specialty")).agg(
+        F.collect_list(F.struct(*fields)).alias("options"))
+    closest = F.array_min(F.transform("options", lambda o: F.struct(
+        F.levenshtein(F.col("service"), o["service"]).alias("distance"),
+        *[o[f].alias(f) for f in fields])))
+    best = F.when(F.col("service").isNotNull(), closest)
+    return gaps.join(options, gaps["specialty"].eqNullSafe(options["option_specialty"]), "left").withColumn(
+        "best", best).select(
+        "service", "specialty", "lost_rows", F.col("best.service").alias("suggested_service"),
+        "best.distance", *[f"best.{f}" for f in S.CATALOG_FIELDS])

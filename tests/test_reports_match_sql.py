@@ -96,6 +96,8 @@ REPORTS = {
     "care_delay_after_cancellation": (access.care_delay_after_cancellation,
         access_sql.CARE_DELAY_AFTER_CANCELLATION_SQL),
     "preferred_date_waits": (access.preferred_date_waits, access_sql.PREFERRED_DATE_WAITS_SQL),
+    "catalog_gap_suggestions": (access.catalog_gap_suggestions,
+                                access_sql.CATALOG_GAP_SUGGESTIONS_SQL),
     "extract_disagreements": (access.extract_disagreements, access_sql.EXTRACT_DISAGREEMENTS_SQL),
 }
 
