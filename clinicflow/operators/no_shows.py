@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,7 +116,11 @@ def no_show_risk(bookings: DataFrame, cutoff: dt.date) -> DataFrame:
     examples = examples.select(*FEATURES, outcomes.alias("outcome")).select(*FEATURES, "outcome.*")
     examples = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
         examples.where("weight > 0"))
-    model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=50).fit(examples)
+    # Effects are log-odds already.  Without scaling, and with no weight below 0, one that is close
+    # to 0 by chance cannot be blown up or turned around.
+    model = LogisticRegression(
+        weightCol="weight", regParam=0.003, standardization=False, maxIter=50,
+        lowerBoundsOnCoefficients=Matrices.dense(1, len(FEATURES), [0.0] * len(FEATURES))).fit(examples)
 
     # The fitted model as a plain expression, which needs no vectors when bookings are scored.
     odds = reduce(lambda a, b: a + b, [F.col(f) * float(w) for f, w in zip(FEATURES, model.coefficients)],
