@@ -52,8 +52,12 @@ def appointment_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reschedule_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each detail row's slot, status and reschedule label."""
-    d = _stages(spark, tables_dir).detail
+    """Each detail row's slot, status and reschedule label.
+
+    Rows with equal ids are ordered by status first, so no other column can change a label and
+    none is read for one.
+    """
+    d = _stages(spark, tables_dir).labelled(["appointment_id", *S.SLOT_KEYS, "status"])
     return d.select("appointment_id", "site", "specialty", "doctor", "appt_date", "appt_time",
                     "status", "reschedule")
 

@@ -28,7 +28,8 @@ from clinicflow import schemas as S
 from clinicflow.functions.dates import (digit_id_order, duration_minutes, duration_valid,
                                         format_dmy, parse_dmy, wait_days)
 from clinicflow.functions.text import is_blank, normalize_key, title_case
-from clinicflow.operators.tables import bind_columns, broadcast_if_small, keep_first
+from clinicflow.operators.tables import (bind_columns, broadcast_if_small, ensure_columns,
+                                         keep_first)
 from clinicflow.session import checkpoint_dir
 
 BOOKING_TITLED = ["status", "visit_type", "affiliation"]
@@ -320,8 +321,8 @@ def build_stages(bookings: DataFrame, agenda: DataFrame, catalog: DataFrame,
         b = assert_well_formed(b, S.DMY_DATE_COLUMNS, ["duration"])
         slots = assert_well_formed(slots, [], ["duration"])
     # open slots have no id, so they need no agenda attributes and skip that join
-    unbooked = append_open_slots(b.limit(0), slots).withColumns(
-        {c: F.lit(None).cast("string") for c in S.AGENDA_ATTRIBUTES})
+    unbooked = ensure_columns(append_open_slots(b.limit(0), slots), S.AGENDA_ATTRIBUTES,
+                              F.lit(None).cast("string"))
 
     def look_up(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("duration", duration_minutes("duration", strict=strict))
