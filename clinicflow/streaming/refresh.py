@@ -10,7 +10,7 @@ Each micro-batch is handled in three steps (``refresh_periods``):
    number is bounded by the calendar (days or months times feeds), not by the
    rows, so they are collected to the driver;
 3. **recompute** every touched period whole from all rows landed for it so far
-   (a partition-pruned read of the landed table) and replace those periods in
+   (folders or files of other periods are skipped) and replace those periods in
    the published table.  Periods the batch did not touch stay as they were.
 
 A period is never incremented, only recomputed, so late rows, repeats and
@@ -24,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,13 +35,17 @@ from clinicflow.operators import appointments as appt
 from clinicflow.operators import landing
 from clinicflow.operators import summary as summ
 from clinicflow.operators.tables import bind_columns, broadcast_if_small
+from clinicflow.session import checkpoint_dir
 from clinicflow.sources.publish import publish_by_period
 
 EPOCH = "_epoch"
 
 
 def _period_filter(periods: Sequence[tuple], cols: Sequence[str]) -> Column:
-    """A disjunction of equalities on partition columns, so the scan prunes folders."""
+    """Whether a row belongs to one of the periods, in a form that scans can skip folders and files by."""
+    if len(cols) == 1:
+        return F.col(cols[0]).isin([v for v, in periods])
+
     def one(values):
         return reduce(lambda a, b: a & b,
                       [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(cols, values)])
@@ -56,7 +61,8 @@ def refresh_periods(stream: DataFrame, *, period_of: Callable[[DataFrame], DataF
 
     ``period_of`` adds the text ``period_cols`` to a batch (null where a row has
     no period; such rows are landed but publish nothing).  ``land_by`` are the
-    landed table's partition columns and must include ``period_cols``.
+    landed table's partition columns; period columns that are not among them are
+    kept in the files.
     ``recompute`` turns all landed rows of the touched periods into the published
     rows, which must carry ``period_cols``.  With ``available_now`` the query
     consumes what is there, in as many micro-batches as the source's per-trigger
@@ -74,15 +80,13 @@ def refresh_periods(stream: DataFrame, *, period_of: Callable[[DataFrame], DataF
         landed_schema = T.StructType(
             [f for f in rows.schema.fields if f.name not in land_by + [EPOCH]]
             + [rows.schema[c] for c in land_by] + [T.StructField(EPOCH, T.LongType())])
-        touched_df = (spark.read.schema(landed_schema).parquet(landed_path)
-                      .where(F.col(EPOCH) == epoch_id)
-                      .select(*period_cols).distinct())
+        landed = spark.read.schema(landed_schema).parquet(landed_path)  # lists the files once
+        touched_df = landed.where(F.col(EPOCH) == epoch_id).select(*period_cols).distinct()
         touched = [tuple(r) for r in touched_df.collect()
                    if any(v is not None for v in r)]
         if not touched:
             return
-        history = (spark.read.schema(landed_schema).parquet(landed_path)
-                   .where(_period_filter(touched, period_cols)).drop(EPOCH))
+        history = landed.where(_period_filter(touched, period_cols)).drop(EPOCH)
         publish_by_period(recompute(history), published_path, period_cols, covered=touched,
                           materialize=materialize)
 
@@ -108,26 +112,26 @@ def line_day(batch: DataFrame) -> DataFrame:
 def summary_of_days(agenda: DataFrame, catalog: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """The recompute step: the daily summary of the landed lines' appointment days.
 
-    Only the agenda rows that can reach those days are joined: rows whose id a
-    landed booking carries (for its attributes) and open slots on those days.
+    The lines are parsed once.  Of the agenda, only rows whose id a landed booking carries are
+    joined, for their attributes; open slots have no appointment day and are never counted.
     """
     def recompute(history: DataFrame) -> DataFrame:
-        bookings, _ = landing.parse_landed_lines(history.drop("period"))
-        bookings = bookings.select(*S.BOOKING_COLUMNS)
-        days = history.select(F.to_date("period").alias("_day")).distinct()
-        ids = (bookings.where(F.col("appointment_id").isNotNull())
-               .select(F.col("appointment_id").alias("_id")).distinct())
-        a = bind_columns(agenda, S.AGENDA_COLUMNS)
-        a = a.withColumn("_day", parse_dmy("appt_date"))
-        a = (a.join(broadcast_if_small(ids), a["appointment_id"] == F.col("_id"), "left")
-              .join(broadcast_if_small(days.withColumn("_on_day", F.lit(True))), "_day", "left")
-              .where(F.col("_id").isNotNull() | F.col("_on_day").isNotNull())
-              .select(*S.AGENDA_COLUMNS))
-        detail = appt.build_stages(bookings, a, catalog).summary_rows
-        detail = detail.join(broadcast_if_small(days), detail["appt_date"] == F.col("_day"),
-                             "left_semi")
-        return (summ.daily_summary(detail)
-                .withColumn("period", F.date_format("Fecha", "yyyy-MM-dd")))
+        parsed, _ = landing.parse_landed_lines(history.drop("period"))
+        bookings = parsed.select(*S.BOOKING_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            ids = (bookings.where(F.col("appointment_id").isNotNull())
+                   .select(F.col("appointment_id").alias("_id")).distinct())
+            a = bind_columns(agenda, S.AGENDA_COLUMNS)
+            a = a.join(broadcast_if_small(ids), a["appointment_id"] == F.col("_id"), "left_semi")
+            stages = appt.build_stages(bookings, a, catalog)
+            detail = appt.label_reschedules(stages.booked.select(*S.SUMMARY_INPUT_COLUMNS),
+                                            slots=stages.slots)
+            summary = summ.daily_summary(detail).withColumn(
+                "period", F.date_format("Fecha", "yyyy-MM-dd"))
+            checkpoint_dir(summary.sparkSession)
+            return summary.checkpoint(eager=True)
+        finally:
+            bookings.unpersist()
     return recompute
 
 
@@ -135,12 +139,18 @@ def refresh_daily_summary(stream: DataFrame, agenda: DataFrame, catalog: DataFra
                           root: str, checkpoint: str):
     """Keep ``root/summary`` (by appointment day) current from a stream of landed lines.
 
-    Lines are landed under ``root/lines/period=<day>/batch_id=<id>/_epoch=<n>``.
+    Lines are landed under ``root/lines/batch_id=<id>/_epoch=<n>``.  A nightly file holds
+    lines of many days, so a folder for each of its days would hold a few lines only.
     """
+    def by_batch(batch: DataFrame) -> DataFrame:
+        """Lines of one folder in one task, which writes one file; the folders spread over all tasks."""
+        tasks = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return line_day(batch).repartition(tasks, "batch_id")
+
     return refresh_periods(
-        stream, period_of=line_day, period_cols=["period"], land_by=["period", "batch_id"],
+        stream, period_of=by_batch, period_cols=["period"], land_by=["batch_id"],
         recompute=summary_of_days(agenda, catalog), landed_path=f"{root}/lines",
-        published_path=f"{root}/summary", checkpoint=checkpoint, materialize=True)
+        published_path=f"{root}/summary", checkpoint=checkpoint)
 
 
 def read_refreshed_summary(spark: SparkSession, root: str) -> DataFrame:

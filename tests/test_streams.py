@@ -50,3 +50,41 @@ def test_monthly_extracts_follow_late_rows_across_a_restart(spark):
     got = _totals(spark, root)
     assert {k: v[0] for k, v in got.items()} == dict(want)
     assert got[(1, "202501")] == (3, t(2025, 3, 1))
+
+
+def test_landed_lines_take_a_folder_for_each_batch_not_for_each_day(spark):
+    root = tempfile.mkdtemp(prefix="clinicflow-stream-")
+    incoming = os.path.join(root, "incoming")
+    # made-up bookings of ten days in each of two files, and a late line of an earlier day
+    def line(number, day):
+        values = {"appointment_id": str(number), "booked_date": "01/01/2025", "payer": "P",
+                  "appt_date": f"{day:02d}/02/2025", "appt_time": "08:00", "site": "S",
+                  "specialty": "E", "doctor": f"D{number}", "status": "ATENDIDA", "service": "X",
+                  "visit_type": "CONTROL", "affiliation": "OTRO", "duration": "00:20:00"}
+        return ",".join(values.get(c, "") for c in S.BOOKING_COLUMNS)
+
+    def land(batch_id, days):
+        rows = [(batch_id, f"f{batch_id}", dt.datetime(2025, 1, batch_id), n + 2,
+                 line(100 * batch_id + n, day)) for n, day in enumerate(days)]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(incoming)
+
+    schema = "batch_id long, file_name string, landed_at timestamp_ntz, line_no int, line string"
+    agenda = spark.createDataFrame([], S.string_schema(S.AGENDA_COLUMNS))
+    catalog = spark.createDataFrame([("X", "E", "X", "C", 1)], "service string, report_specialty "
+                                    "string, report_service string, care_type string, row_ordinal long")
+
+    def drain():
+        stream = spark.readStream.schema(schema).parquet(incoming)
+        refresh.refresh_daily_summary(stream, agenda, catalog, root,
+                                      f"{root}/_checkpoint").awaitTermination()
+
+    land(1, range(1, 11))
+    land(2, range(1, 11))
+    drain()
+    land(3, [4])
+    drain()
+    folders = [folder for folder, _, files in os.walk(f"{root}/lines")
+               if any(f.endswith(".parquet") for f in files)]
+    assert len(folders) == 3
+    counts = {r.Fecha.day: r.Asignadas for r in refresh.read_refreshed_summary(spark, root).collect()}
+    assert counts == {day: 3 if day == 4 else 2 for day in range(1, 11)}
