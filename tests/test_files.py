@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from clinicflow.sources.csv_files import read_csv, write_csv
 from clinicflow.sources.extracts import read_extract_file
-from clinicflow.sources.workbooks import (DATA_ROW_LIMIT, read_workbooks, write_workbooks)
+from clinicflow.sources.workbooks import (DATA_ROW_LIMIT, WorkbookReader, decode_workbook,
+                                          read_workbooks, with_place, write_workbooks)
 
 SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -98,6 +99,25 @@ def test_workbook_round_trip_keeps_values_and_rows(spark, folder):
     assert values == want
 
 
+def test_a_large_workbook_is_read_by_several_tasks(spark, folder):
+    # made-up text that does not shrink, with markup and line ends in it
+    text = F.concat_ws("<row r>&\r\n", *[F.sha2(F.concat("id", F.lit(i)), 512) for i in range(8)])
+    df = spark.range(9000, numPartitions=3).select("id", text.alias("txt"), F.lit("g").alias("g"))
+    target = os.path.join(folder, "large")
+    path = write_workbooks(df, target, by=["g"], columns=["id", "txt"]).collect()[0].file_name
+    schema = df.drop("g").schema
+    parts = WorkbookReader(target, with_place(schema), False).partitions()
+    assert len(parts) > 2
+    back = read_workbooks(spark, target, schema).collect()
+    assert sorted(r.row_ordinal for r in back) == list(range(2, 9002))
+    assert {(r.id, r.txt) for r in back} == {(r.id, r.txt) for r in df.collect()}
+    with open(path, "rb") as file:
+        whole = list(decode_workbook(file, schema))
+        for shares in (2, 7, 12):
+            assert whole == [row for i in range(shares) for row in decode_workbook(
+                file, schema, share=i, shares=shares)]
+
+
 def test_workbook_parts_are_full_but_the_last(spark, folder):
     # groups of 0..22 rows spread over several partitions, split in parts of 5
     n = 230
