@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.llm.scratch import Scratch
-from clinicflow.llm.tokens import encode_texts
+from clinicflow.llm.tokens import encode_texts, slices
 from clinicflow.operators.tables import broadcast_if_small
 
 SEQUENCE_TOKENS = 4096
@@ -152,8 +152,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 1,
         """Pieces of the texts; ``place`` numbers a task's pieces of one length."""
         task, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part, rows = batch.slice(at, 256), []
+            for part in slices(batch):
+                rows = []
                 coded = encode_texts(part.column(1).to_pylist(), shared.value, end_id)
                 for doc_id, ids in zip(part.column(0), coded):
                     for piece, start in enumerate(range(0, len(ids) // 4, size)):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.llm.huffman import Coder, Decoder, code_lengths
 from clinicflow.llm.scratch import Scratch
-from clinicflow.llm.tokens import encode_texts, narrow, widen
+from clinicflow.llm.tokens import encode_texts, narrow, slices, widen
 
 #: Ids after which a block is closed; a longer document has a longer block of its own.
 BLOCK_IDS = 1 << 18
@@ -50,8 +50,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     def tokenize(batches):
         counts = np.zeros(1, np.int64)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for part in slices(batch):
                 texts = part.column(1).to_pylist()
                 ids = encode_texts(texts, shared.value, end_id)
                 own = np.bincount(np.frombuffer(b"".join(ids), "<u4"), minlength=len(counts))

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinicflow.llm import (fingerprints, huffman, language, near_copies, nearest, packing, pieces,
-                            secrets, surrogates, token_files, url_filter)
+                            secrets, surrogates, token_files, tokens, url_filter)
 from clinicflow.llm.jobs import tokenizer_file
 from clinicflow.llm.scratch import Scratch
 from clinicflow.llm.tokens import read_tokenizer, text_encoder
@@ -60,6 +60,29 @@ def test_texts_encode_like_the_tokenizer_itself(name):
     assert [np.frombuffer(x, "<u4").tolist() for x in got] == [e.ids for e in whole]
 
 
+def _encoder_with_record(monkeypatch):
+    """An encoder, and the list of all words that it has the tokenizer encode."""
+    encoder, learned = tokens.TextEncoder(_tokenizer("byte_bpe_50k.json")), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words, n: (learned.extend(words), learn(words, n)))
+    return encoder, learned
+
+
+def test_a_word_is_encoded_once_whatever_mark_follows(monkeypatch):
+    encoder, learned = _encoder_with_record(monkeypatch)
+    encoder.encode([" thing, thing; thing. thing! thing"])
+    assert sorted(learned) == sorted([" thing", ",", ";", ".", "!"])
+
+
+def test_words_in_use_stay_in_a_bounded_memory(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 50)
+    encoder, learned = _encoder_with_record(monkeypatch)
+    for at in range(0, 2000, 20):
+        encoder.encode(["".join(f" w{at + k}" for k in range(20)) + " common"])
+        assert len(encoder.known) + len(encoder.older) <= 2 * (50 + 21)
+    assert learned.count(" common") == 1
+
+
 def test_huffman_round_trip():
     ids = np.random.default_rng(1).zipf(1.3, 5000) % 3000
     lengths = huffman.code_lengths(np.bincount(ids))
