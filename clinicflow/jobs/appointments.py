@@ -175,7 +175,7 @@ def summary_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ordered_detail_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The detail in slot order with its export position, also written as CSV files in that order."""
-    ordered = appt.ordered_export(spark, _stages(spark, tables_dir).detail)
+    ordered = appt.ordered_export(spark, _stages(spark, tables_dir))
     write_ordered_csv(ordered, "export_position",
                       f"{dataset_root(spark, tables_dir)}/appointments/ordered_detail.csv")
     return ordered

@@ -17,6 +17,7 @@ and appointments with a missing slot key never have a predecessor.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from functools import reduce
@@ -104,6 +105,46 @@ def enrich_from_agenda(df: DataFrame, attributes: DataFrame) -> DataFrame:
     return joined.select(*df.columns, *S.AGENDA_ATTRIBUTES)
 
 
+def enrich_in_slots(rows: DataFrame, slots: DataFrame, attributes: DataFrame) -> DataFrame:
+    """The rows of :func:`enrich_from_agenda`, kept in ranges of the export order by one wide shuffle.
+
+    ``rows`` come with empty agenda attributes; ``slots`` holds the ids and slot keys of the bookings.
+    Only ids, slot keys and attributes are joined by id.  What that finds travels to the range
+    of its slot, where each row takes the list found for its own id.  The added ``_spread`` is null
+    for a complete slot, so a slot stays in one range; other rows are dealt out by their place.
+    """
+    lists = attributes.groupBy("appointment_id").agg(
+        F.collect_list(F.struct(*S.AGENDA_ATTRIBUTES)).alias("_agenda"))
+    found = slots.join(lists, "appointment_id")
+    placed = (rows.unionByName(found, allowMissingColumns=True)
+                  .withColumn("_spread", F.when(~_all_not_null(S.SLOT_KEYS), _place_in_slot()))
+                  .repartitionByRange(*[F.col(c).asc_nulls_last() for c in EXPORT_ORDER],
+                                      F.col("_spread")))
+    # the keys of the ranges: any others would shuffle the rows again and undo their order
+    w = (Window.partitionBy(*EXPORT_ORDER, "_spread")
+               .orderBy("appointment_id", F.col("_agenda").isNull())
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    latest = F.last(F.when(F.col("_agenda").isNotNull(), F.struct("appointment_id", "_agenda")),
+                    ignorenulls=True).over(w)
+    own = F.when(F.col("_latest.appointment_id") == F.col("appointment_id"), F.col("_latest._agenda"))
+    return (placed.withColumn("_latest", latest).where(F.col("_agenda").isNull())
+                  .withColumn("_own", F.explode_outer(own))
+                  .withColumns({c: F.col(f"_own.{c}") for c in S.AGENDA_ATTRIBUTES})
+                  .select(*rows.columns, "_spread"))
+
+
+def _place_in_slot() -> Column:
+    """The export order of rows with equal slot keys: by id, and without one by all columns."""
+    def nulls_last(columns):
+        return F.struct(*[x for c in columns for x in (c.isNull(), c)])
+
+    ident = F.col("appointment_id")
+    # rows of an incomplete slot are labelled with their status, which comes before the label
+    others = nulls_last([F.col(c) for c in EXPORT_TIEBREAK if c != "reschedule"])
+    return F.struct(nulls_last([digit_id_order("appointment_id"), ident]),
+                    F.when(ident.isNull(), others))
+
+
 def catalog_first(catalog: DataFrame) -> DataFrame:
     """One catalog row per normalized service; the lowest sheet row wins, blanks stay."""
     cat = catalog.select(normalize_key("service").alias("service"),
@@ -188,12 +229,16 @@ def _label(first_in_slot: Column, prev_status: Column) -> Column:
 
 
 def _label_by_slot(df: DataFrame, order: list[Column]) -> DataFrame:
-    """Label with one window per slot; rows missing a slot key keep their status."""
+    """Label with one window per slot; rows missing a slot key keep their status.
+
+    Rows that come with ``_spread``, as from :func:`enrich_in_slots`, stay where they are.
+    """
     complete = _all_not_null(S.SLOT_KEYS)
-    spread = F.when(complete, F.lit(0)).otherwise(_row_spread(df))
+    if "_spread" not in df.columns:
+        df = df.withColumn("_spread", F.when(complete, F.lit(0)).otherwise(_row_spread(df)))
     w = Window.partitionBy(*S.SLOT_KEYS, "_spread").orderBy(*order)
     label = _label(~complete | (F.row_number().over(w) == 1), F.lag("status").over(w))
-    return df.withColumn("_spread", spread).withColumn("reschedule", label).drop("_spread")
+    return df.withColumn("reschedule", label).drop("_spread")
 
 
 def _label_split_slots(df: DataFrame, order: list[Column]) -> DataFrame:
@@ -227,6 +272,12 @@ def _label_split_slots(df: DataFrame, order: list[Column]) -> DataFrame:
     return joined.withColumn("reschedule", label).select(*columns, "reschedule")
 
 
+def hot_slots(rows: DataFrame, hot_slot_rows: int = HOT_SLOT_ROWS) -> DataFrame:
+    """The complete slots that hold more than ``hot_slot_rows`` rows."""
+    return (rows.where(_all_not_null(S.SLOT_KEYS)).groupBy(*S.SLOT_KEYS).count()
+                .where(F.col("count") > hot_slot_rows).select(*S.SLOT_KEYS))
+
+
 def label_reschedules(df: DataFrame, hot_slot_rows: int = HOT_SLOT_ROWS,
                       slots: DataFrame | None = None) -> DataFrame:
     """Add ``reschedule``: whether a row reuses a slot freed by the previous cancellation.
@@ -244,10 +295,7 @@ def label_reschedules(df: DataFrame, hot_slot_rows: int = HOT_SLOT_ROWS,
     :func:`_label_split_slots`, so no slot has to be sorted by a single task.
     """
     order = _slot_order(df)
-    counted = df if slots is None else slots
-    hot = (counted.where(_all_not_null(S.SLOT_KEYS)).groupBy(*S.SLOT_KEYS).count()
-             .where(F.col("count") > hot_slot_rows)
-             .select(*S.SLOT_KEYS, F.lit(True).alias("_hot")))
+    hot = hot_slots(df if slots is None else slots, hot_slot_rows).withColumn("_hot", F.lit(True))
     if hot.isEmpty():
         return _label_by_slot(df, order)
     flagged = df.join(broadcast_if_small(hot), S.SLOT_KEYS, "left").select(*df.columns, "_hot")
@@ -271,7 +319,9 @@ class AppointmentStages:
     filled: DataFrame
     booked: DataFrame  # bookings with 47 columns, dates typed, no labels yet
     unbooked: DataFrame  # open slots, likewise; they have no date, so no label either
-    slots: DataFrame  # slot keys of the bookings before any join
+    slots: DataFrame  # id and slot keys of the bookings before any join
+    unjoined: Callable[[], DataFrame]  # builds ``booked`` with its agenda attributes left empty
+    attributes: DataFrame  # agenda attributes by appointment id
     parse_preferred: bool = False
 
     @property
@@ -288,6 +338,13 @@ class AppointmentStages:
     def detail(self) -> DataFrame:
         return self.labelled(self.booked.columns).select(*S.DETAIL_COLUMNS)
 
+    def detail_in_ranges(self, hot_slot_rows: int = HOT_SLOT_ROWS) -> DataFrame | None:
+        """``detail`` in ranges of the export order; None if a slot is too large for one range."""
+        if not hot_slots(self.slots, hot_slot_rows).isEmpty():
+            return None
+        rows = enrich_in_slots(self.unjoined().unionByName(self.unbooked), self.slots, self.attributes)
+        return _label_by_slot(rows, _slot_order(self.booked)).select(*S.DETAIL_COLUMNS)
+
     @cached_property
     def summary_rows(self) -> DataFrame:
         return self.labelled(S.SUMMARY_INPUT_COLUMNS)
@@ -320,9 +377,12 @@ def build_stages(bookings: DataFrame, agenda: DataFrame, catalog: DataFrame,
     if strict:
         b = assert_well_formed(b, S.DMY_DATE_COLUMNS, ["duration"])
         slots = assert_well_formed(slots, [], ["duration"])
+
+    def without_attributes(rows: DataFrame) -> DataFrame:
+        return ensure_columns(rows, S.AGENDA_ATTRIBUTES, F.lit(None).cast("string"))
+
     # open slots have no id, so they need no agenda attributes and skip that join
-    unbooked = ensure_columns(append_open_slots(b.limit(0), slots), S.AGENDA_ATTRIBUTES,
-                              F.lit(None).cast("string"))
+    unbooked = without_attributes(append_open_slots(b.limit(0), slots))
 
     def look_up(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("duration", duration_minutes("duration", strict=strict))
@@ -335,13 +395,16 @@ def build_stages(bookings: DataFrame, agenda: DataFrame, catalog: DataFrame,
             rows = rows.withColumn("preferred_date", parse_dmy("preferred_date"))
         return rows.withColumn("wait_days", wait_days("appt_date", "booked_date"))
 
-    booked, free = look_up(enrich_from_agenda(b, agenda_attributes(a))), look_up(unbooked)
+    attributes = agenda_attributes(a)
+    booked, free = look_up(enrich_from_agenda(b, attributes)), look_up(unbooked)
     looked_up = booked.unionByName(free)
-    slots_of_bookings = b.select(*[
+    slots_of_bookings = b.select("appointment_id", *[
         parse_dmy(c).alias(c) if c in S.DMY_DATE_COLUMNS else c for c in S.SLOT_KEYS])
     return AppointmentStages(open_slots=slots, looked_up=looked_up,
                              filled=fill_from_service(looked_up), booked=with_dates(booked),
                              unbooked=with_dates(free), slots=slots_of_bookings,
+                             unjoined=lambda: with_dates(look_up(without_attributes(b))),
+                             attributes=attributes,
                              parse_preferred=parse_preferred)
 
 
@@ -364,10 +427,13 @@ EXPORT_ORDER = ["site", "specialty", "doctor", "appt_date", "appt_time"]
 EXPORT_TIEBREAK = [c for c in S.DETAIL_COLUMNS if c not in EXPORT_ORDER + ["appointment_id"]]
 
 
-def ordered_export(spark: SparkSession, detail: DataFrame) -> DataFrame:
+def ordered_export(spark: SparkSession, stages: AppointmentStages,
+                   hot_slot_rows: int = HOT_SLOT_ROWS) -> DataFrame:
     """The detail in slot order, with gap-free ``export_position`` 1..n.
 
-    The sort is a range-partitioned shuffle, so no task holds more than its range.
+    The sort is a range-partitioned shuffle, so no task holds more than its range.  The same
+    shuffle serves the agenda attributes and the slot labels, unless a slot holds more than
+    ``hot_slot_rows`` rows: then the finished detail is dealt out, within slots too.
     The sorted rows are checkpointed to the shared checkpoint folder, which fixes
     each row's partition and place; a position is then the rows in earlier
     partitions plus the row's place in its own.
@@ -378,9 +444,13 @@ def ordered_export(spark: SparkSession, detail: DataFrame) -> DataFrame:
     # rows tied on the slot and id may go in any order; the remaining columns make
     # the order total, so reruns write byte-identical files
     keys += [F.col(c).asc_nulls_last() for c in EXPORT_TIEBREAK]
-    ranked = (detail.withColumn("_id_value", digit_id_order("appointment_id"))
-                    .repartitionByRange(*keys).sortWithinPartitions(*keys))
-    ranked = ranked.checkpoint(eager=True)
+    id_value = digit_id_order("appointment_id")
+    ranked = stages.detail_in_ranges(hot_slot_rows)
+    if ranked is None:
+        ranked = stages.detail.withColumn("_id_value", id_value).repartitionByRange(*keys)
+    else:
+        ranked = ranked.withColumn("_id_value", id_value)
+    ranked = ranked.sortWithinPartitions(*keys).checkpoint(eager=True)
     ranked = ranked.withColumns({"_part": F.spark_partition_id(),
                                  "_row": F.monotonically_increasing_id()})
     sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"),
